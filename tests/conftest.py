@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="crosstally-tests-")
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .appName("crosstally-tests")
         .config("spark.sql.shuffle.partitions", "8")
@@ -17,13 +17,13 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .getOrCreate()
     )
+    if "spark.checkpoint.dir" not in os.environ.get("PYSPARK_SUBMIT_ARGS", ""):
+        builder = builder.config("spark.checkpoint.dir", os.path.join(scratch, "shared"))
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = os.path.join(scratch, "shared")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(session.sparkContext.getConf().get("spark.checkpoint.dir"))
     yield session
     session.stop()
 
