@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.functions import group_kind
 from crosstally.operators.mapping import sorted_set
 
 GROUP_ID = ("group_kind", "group_key")
@@ -24,7 +25,37 @@ def _empty():
     return F.array().cast("array<string>")
 
 
-def resolve_groups(mapping: DataFrame, rm_enabled: bool = True) -> DataFrame:
+def id_index(mapping: DataFrame) -> DataFrame:
+    """One row per crosswalk ID and kind, from a single aggregation over the lines.
+
+    Every line emits one row per non-NULL ID it carries, so one shuffle yields,
+    per ``(kind, id)``: the distinct rm placements and creatives on its lines,
+    the placements on its first line (least ``row_no``, blanks kept), and
+    whether some line reports under it (``keys_group``: the ID is the line's
+    group key and the kind its group kind).
+    """
+    line_kind = group_kind("ads_id", "rm_id", "creative_id")
+    emitted = F.filter(
+        F.array(
+            *[
+                F.when(F.col(column).isNotNull(), F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id")))
+                for kind, column in (("ads", "ads_id"), ("rm", "rm_id"), ("creative", "creative_id"))
+            ]
+        ),
+        lambda x: x.isNotNull(),
+    )
+    rows = mapping.select(
+        "row_no", "creative_id", "rm_id", "ads_id", line_kind.alias("line_kind"), F.explode(emitted).alias("e")
+    )
+    return rows.groupBy(F.col("e.kind").alias("kind"), F.col("e.id").alias("id")).agg(
+        sorted_set("rm_id").alias("rm_ids"),
+        sorted_set("creative_id").alias("creative_ids"),
+        F.min_by(F.struct("rm_id", "ads_id"), "row_no").alias("first"),
+        F.max(F.col("line_kind") == F.col("e.kind")).alias("keys_group"),
+    )
+
+
+def resolve_groups(mapping: DataFrame, rm_enabled: bool = True, index: DataFrame | None = None) -> DataFrame:
     """Every reporting group with its ads ID, rm placements and creatives.
 
     * ads group: ``ads_id`` is the key; rm placements and creatives from its lines.
@@ -36,60 +67,23 @@ def resolve_groups(mapping: DataFrame, rm_enabled: bool = True) -> DataFrame:
     With ``rm_enabled`` false (no rich-media feed) every rm list is empty, but rm
     groups still exist.
     """
-    ads_groups = (
-        mapping.where(F.col("ads_id").isNotNull())
-        .groupBy("ads_id")
-        .agg(sorted_set("rm_id").alias("rm_ids"), sorted_set("creative_id").alias("creative_ids"))
-        .select(
-            F.lit("ads").alias("group_kind"),
-            F.col("ads_id").alias("group_key"),
-            "ads_id",
-            "rm_ids",
-            "creative_ids",
-        )
-    )
-    rm_keys = mapping.where(F.col("ads_id").isNull() & F.col("rm_id").isNotNull()).select(
-        F.col("rm_id").alias("key")
-    )
-    rm_groups = (
-        mapping.where(F.col("rm_id").isNotNull())
-        .groupBy("rm_id")
-        .agg(
-            F.min_by(F.struct("ads_id"), "row_no").alias("first"),
-            sorted_set("creative_id").alias("creative_ids"),
-        )
-        .join(rm_keys, F.col("rm_id") == F.col("key"), "left_semi")
-        .select(
-            F.lit("rm").alias("group_kind"),
-            F.col("rm_id").alias("group_key"),
-            F.col("first.ads_id").alias("ads_id"),
-            F.array("rm_id").alias("rm_ids"),
-            "creative_ids",
-        )
+    idx = index if index is not None else id_index(mapping)
+    kind = F.col("kind")
+    first_rm = F.when(F.col("first.rm_id").isNotNull(), F.array("first.rm_id")).otherwise(_empty())
+    rm_ids = (
+        F.when(kind == "ads", F.col("rm_ids")).when(kind == "rm", F.array("id")).otherwise(first_rm)
     )
-    creative_keys = mapping.where(
-        F.col("ads_id").isNull() & F.col("rm_id").isNull() & F.col("creative_id").isNotNull()
-    ).select(F.col("creative_id").alias("key"))
-    creative_groups = (
-        mapping.where(F.col("creative_id").isNotNull())
-        .groupBy("creative_id")
-        .agg(F.min_by(F.struct("rm_id", "ads_id"), "row_no").alias("first"))
-        .join(creative_keys, F.col("creative_id") == F.col("key"), "left_semi")
-        .select(
-            F.lit("creative").alias("group_kind"),
-            F.col("creative_id").alias("group_key"),
-            F.col("first.ads_id").alias("ads_id"),
-            F.when(F.col("first.rm_id").isNotNull(), F.array("first.rm_id")).otherwise(_empty()).alias("rm_ids"),
-            F.array("creative_id").alias("creative_ids"),
-        )
+    groups = idx.where("keys_group").select(
+        kind.alias("group_kind"),
+        F.col("id").alias("group_key"),
+        F.when(kind == "ads", F.col("id")).otherwise(F.col("first.ads_id")).alias("ads_id"),
+        (rm_ids if rm_enabled else _empty()).alias("rm_ids"),
+        F.when(kind == "creative", F.array("id")).otherwise(F.col("creative_ids")).alias("creative_ids"),
     )
-    groups = ads_groups.unionByName(rm_groups).unionByName(creative_groups)
-    if not rm_enabled:
-        groups = groups.withColumn("rm_ids", _empty())
     return groups
 
 
-def expand_slices(groups: DataFrame, mapping: DataFrame) -> DataFrame:
+def expand_slices(groups: DataFrame, mapping: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Fan groups out into slices.
 
     An ads group with rm placements gets one slice per placement, whose creatives
@@ -100,14 +94,15 @@ def expand_slices(groups: DataFrame, mapping: DataFrame) -> DataFrame:
 
     Group-level facts ride along: ``group_creative_ids`` and the three block flags.
     """
+    idx = index if index is not None else id_index(mapping)
     fans_out = (F.col("group_kind") == "ads") & (F.size("rm_ids") > 0)
     flags = [
         (F.size("creative_ids") > 0).alias("show_dsp"),
         F.col("ads_id").isNotNull().alias("show_ads"),
         (F.size("rm_ids") > 0).alias("show_rm"),
     ]
-    rm_creatives = mapping.where(F.col("rm_id").isNotNull()).groupBy("rm_id").agg(
-        sorted_set("creative_id").alias("slice_creative_ids")
+    rm_creatives = idx.where(F.col("kind") == "rm").select(
+        F.col("id").alias("rm_id"), F.col("creative_ids").alias("slice_creative_ids")
     )
     fanned = (
         groups.where(fans_out)
