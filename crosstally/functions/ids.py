@@ -6,8 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Leading or trailing white space of any kind, including tabs and no-break spaces.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: ASCII tab to carriage return, space,
+# next line, no-break space, Ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space. Outer white space of any of these kinds is stripped.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def normalize_id(col: Column | str) -> Column:
@@ -17,7 +24,7 @@ def normalize_id(col: Column | str) -> Column:
     ``1613502``, ``007`` stays ``007``. Applying it twice changes nothing.
     """
     c = F.col(col) if isinstance(col, str) else col
-    cleaned = F.regexp_replace(F.regexp_replace(c.cast("string"), ",", ""), _OUTER_SPACE, "")
+    cleaned = F.btrim(F.replace(c.cast("string"), F.lit(","), F.lit("")), F.lit(WHITE_SPACE))
     return F.when((cleaned != "") & (F.lower(cleaned) != "nan"), cleaned)
 
 

@@ -6,10 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crosstally.config import NUMBER_PATTERN
+from crosstally.functions.ids import WHITE_SPACE
 
 _INF = float("inf")
 
+# Characters a plain written number can contain: digits, sign, point, exponent
+# and the ASCII white space that the numeric cast trims.
+_NUMBER_CHARS = "0123456789+-.eE \t\n\r\f\v"
+
+
+def _plain_number(text: Column) -> Column:
+    """The value of text that is a plain number, else NULL.
+
+    Equivalent to requiring ``NUMBER_PATTERN`` before the cast: the cast alone
+    also accepts ``NaN``, ``Infinity``, hexadecimal and a trailing ``d``/``f``,
+    which all need a character outside ``_NUMBER_CHARS``. A character-set test
+    is much cheaper per value than a regular expression.
+    """
+    return F.when(F.translate(text, _NUMBER_CHARS, "") == "", text.try_cast("double"))
+
 
 def coerce_metric(col: Column | str, dtype: T.DataType = T.StringType()) -> Column:
     """A counter as a finite double; anything unusable counts as 0.
@@ -21,7 +36,7 @@ def coerce_metric(col: Column | str, dtype: T.DataType = T.StringType()) -> Colu
     """
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(dtype, T.StringType):
-        value = F.when(c.rlike(NUMBER_PATTERN), F.trim(c).try_cast("double"))
+        value = _plain_number(c)
     else:
         value = c.cast("double")
     return F.when(value.isNull() | F.isnan(value) | (F.abs(value) == F.lit(_INF)), F.lit(0.0)).otherwise(value)
@@ -31,9 +46,9 @@ def metric_state(col: Column | str, dtype: T.DataType = T.StringType()) -> Colum
     """How a raw counter coerces: ``missing``, ``unusable`` or ``number``."""
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(dtype, T.StringType):
-        missing = c.isNull() | (F.regexp_replace(c, r"(?U)\s", "") == "")
-        usable = c.rlike(NUMBER_PATTERN) & F.trim(c).try_cast("double").isNotNull()
-        usable = usable & (F.abs(F.trim(c).try_cast("double")) != F.lit(_INF))
+        missing = c.isNull() | (F.btrim(c, F.lit(WHITE_SPACE)) == "")
+        value = _plain_number(c)
+        usable = value.isNotNull() & (F.abs(value) != F.lit(_INF))
     else:
         d = c.cast("double")
         missing = c.isNull()
