@@ -24,6 +24,7 @@ from crosstally.operators.align import LINE_COUNTS
 from crosstally.operators.groups import GROUP_ID, SLICE_ID
 from crosstally.operators.order import report_positions
 from crosstally.operators.placement_gap import ads_placement_gaps
+from crosstally.plans import incremental as inc
 from crosstally.plans.inputs import ALL_FEED_TABLES, inputs_from_raw
 from crosstally.plans.reconcile import Report, join_slices, reconcile
 from crosstally.plans.runs import run_reconciliation
@@ -414,6 +415,52 @@ def daily_gap_by_ads_placement(spark: SparkSession, tables_dir: str) -> DataFram
     return ads_placement_gaps(mapping, dsp, ads)
 
 
+# --- stored tables kept current --------------------------------------------
+
+
+def _daily_upsert(spark: SparkSession, tables_dir: str, feed: str, cut: str) -> DataFrame:
+    """Build the stored daily table from loads before ``cut``, then merge the later loads.
+
+    The later loads are offered twice, as a rerun after a stop would; the
+    ledger applies them once.
+    """
+    spec = FEEDS[feed]
+    lines = _lines(spark, tables_dir, feed)
+    root = sinks.new_run_folder(spark, f"{feed}_daily_upsert")
+    before = lines.where(F.col("loaded_at") < F.lit(cut).cast("timestamp_ntz"))
+    since = lines.where(F.col("loaded_at") >= F.lit(cut).cast("timestamp_ntz"))
+    inc.upsert_daily(spark, root, before, spec, f"before-{cut}")
+    for _ in range(2):
+        inc.upsert_daily(spark, root, since, spec, f"since-{cut}")
+    return inc.stored_daily(spark, root, spec)
+
+
+def dsp_daily_upsert(spark: SparkSession, tables_dir: str, cut: str = inc.SEPTEMBER_CUT) -> DataFrame:
+    return _daily_upsert(spark, tables_dir, "dsp", cut)
+
+
+def ads_daily_upsert(spark: SparkSession, tables_dir: str, cut: str = inc.SEPTEMBER_CUT) -> DataFrame:
+    return _daily_upsert(spark, tables_dir, "ads", cut)
+
+
+def rm_daily_upsert(spark: SparkSession, tables_dir: str, cut: str = inc.SEPTEMBER_CUT) -> DataFrame:
+    return _daily_upsert(spark, tables_dir, "rm", cut)
+
+
+def reconcile_incremental(spark: SparkSession, tables_dir: str, cut: str = inc.SEPTEMBER_CUT) -> DataFrame:
+    """Store a run over loads before ``cut``, then refresh only the groups later loads touch.
+
+    The refresh is offered twice, as a rerun after a stop would; the ledger
+    applies it once.
+    """
+    inputs = inputs_from_raw(_raws(spark, tables_dir))
+    stored = inc.StoredReport(spark, sinks.new_run_folder(spark, "reconcile_incremental"))
+    stored.store(inputs.loaded(before=cut), f"before-{cut}")
+    for _ in range(2):
+        stored.refresh(inputs, inputs.loaded(since=cut), f"since-{cut}")
+    return stored.read_detail()
+
+
 # --- statistics -----------------------------------------------------------
 
 

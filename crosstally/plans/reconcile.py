@@ -53,6 +53,21 @@ class Inputs:
 
         return Inputs(self.mapping, keep(self.dsp), keep(self.ads), keep(self.rm), self.optional_present)
 
+    def loaded(self, before: str | None = None, since: str | None = None) -> "Inputs":
+        """The same inputs with only feed lines loaded before ``before`` / at or after ``since``."""
+
+        def keep(df: DataFrame | None) -> DataFrame | None:
+            if df is None:
+                return None
+            cond = F.lit(True)
+            if before is not None:
+                cond = cond & (F.col("loaded_at") < F.lit(before).cast("timestamp_ntz"))
+            if since is not None:
+                cond = cond & (F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
+            return df.where(cond)
+
+        return Inputs(self.mapping, keep(self.dsp), keep(self.ads), keep(self.rm), self.optional_present)
+
 
 @dataclass(frozen=True)
 class Report:
@@ -94,12 +109,19 @@ def join_slices(aligned: DataFrame, slices: DataFrame) -> DataFrame:
     return aligned.join(attrs, cond).drop(*[f"s_{c}" for c in gr.SLICE_ID])
 
 
-def reconcile(spark: SparkSession, inputs: Inputs) -> Report:
-    """Reconcile every group of the crosswalk against the supplied feeds."""
+def reconcile(spark: SparkSession, inputs: Inputs, only_groups: DataFrame | None = None) -> Report:
+    """Reconcile every group of the crosswalk against the supplied feeds.
+
+    With ``only_groups`` (rows of ``group_kind, group_key``) the plan covers
+    just those groups: their slices are the only bridges the feeds join.
+    """
     rm_enabled = inputs.rm is not None
     mapping = inputs.mapping
-    groups = gr.resolve_groups(mapping, rm_enabled=rm_enabled)
-    slices = gr.expand_slices(groups, mapping)
+    index = gr.id_index(mapping)
+    groups = gr.resolve_groups(mapping, rm_enabled=rm_enabled, index=index)
+    if only_groups is not None:
+        groups = groups.join(only_groups.select(*gr.GROUP_ID).distinct(), list(gr.GROUP_ID), "left_semi")
+    slices = gr.expand_slices(groups, mapping, index=index)
 
     daily = {
         "dsp": dl.dsp_daily(inputs.feed(spark, "dsp"), with_lineage=True),
