@@ -115,26 +115,38 @@ def reconcile(spark: SparkSession, inputs: Inputs, only_groups: DataFrame | None
     With ``only_groups`` (rows of ``group_kind, group_key``) the plan covers
     just those groups: their slices are the only bridges the feeds join.
     """
-    rm_enabled = inputs.rm is not None
-    mapping = inputs.mapping
-    index = gr.id_index(mapping)
-    groups = gr.resolve_groups(mapping, rm_enabled=rm_enabled, index=index)
-    if only_groups is not None:
-        groups = groups.join(only_groups.select(*gr.GROUP_ID).distinct(), list(gr.GROUP_ID), "left_semi")
-    slices = gr.expand_slices(groups, mapping, index=index)
-
     daily = {
         "dsp": dl.dsp_daily(inputs.feed(spark, "dsp"), with_lineage=True),
         "ads": dl.ads_daily(inputs.feed(spark, "ads"), with_lineage=True),
         "rm": dl.rm_daily(inputs.feed(spark, "rm"), with_lineage=True),
     }
+    return reconcile_daily(
+        inputs.mapping, daily, inputs.rm is not None, inputs.optional_present, only_groups=only_groups
+    )
+
+
+def reconcile_daily(
+    mapping: DataFrame,
+    daily: dict[str, DataFrame],
+    rm_enabled: bool,
+    optional_present: frozenset[str],
+    only_groups: DataFrame | None = None,
+) -> Report:
+    """The reconciliation from daily feed aggregates (with ``n_lines``) instead of lines.
+
+    This is the entry for callers that keep the daily aggregates themselves,
+    such as the streaming jobs.
+    """
+    index = gr.id_index(mapping)
+    groups = gr.resolve_groups(mapping, rm_enabled=rm_enabled, index=index)
+    if only_groups is not None:
+        groups = groups.join(only_groups.select(*gr.GROUP_ID).distinct(), list(gr.GROUP_ID), "left_semi")
+    slices = gr.expand_slices(groups, mapping, index=index)
     aligned = al.align(slices, daily["dsp"], daily["ads"], daily["rm"])
     aligned_full = join_slices(aligned, slices)
     totals = cmp.group_totals(aligned_full)
-
-    optional = inputs.optional_present
-    detail = cmp.detail_daily_rows(aligned_full, optional).unionByName(
-        cmp.detail_total_rows(totals, groups, optional)
+    detail = cmp.detail_daily_rows(aligned_full, optional_present).unionByName(
+        cmp.detail_total_rows(totals, groups, optional_present)
     )
     return Report(
         groups=groups,
