@@ -143,19 +143,32 @@ def reconcile_daily(
         groups = groups.join(only_groups.select(*gr.GROUP_ID).distinct(), list(gr.GROUP_ID), "left_semi")
     slices = gr.expand_slices(groups, mapping, index=index)
     aligned = al.align(slices, daily["dsp"], daily["ads"], daily["rm"])
-    aligned_full = join_slices(aligned, slices)
-    totals = cmp.group_totals(aligned_full)
-    detail = cmp.detail_daily_rows(aligned_full, optional_present).unionByName(
-        cmp.detail_total_rows(totals, groups, optional_present)
-    )
+    totals, detail, summary = report_from_aligned(groups, slices, aligned, optional_present)
     return Report(
         groups=groups,
         slices=slices,
         aligned=aligned,
         totals=totals,
-        detail=detail.select(*cmp.DETAIL_COLUMNS),
-        summary=cmp.summary(groups, totals).select(*cmp.SUMMARY_COLUMNS),
+        detail=detail,
+        summary=summary,
         warnings=mp.mapping_warnings(mapping),
         daily=daily,
         rm_enabled=rm_enabled,
     )
+
+
+def report_from_aligned(
+    groups: DataFrame, slices: DataFrame, aligned: DataFrame, optional_present: frozenset[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Totals, detail and summary from the aligned slice-days.
+
+    Callers that write several outputs materialize ``aligned`` first (a table
+    or a checkpoint), so the feeds are aggregated and joined once.
+    """
+    aligned_full = join_slices(aligned, slices)
+    totals = cmp.group_totals(aligned_full)
+    detail = cmp.detail_daily_rows(aligned_full, optional_present).unionByName(
+        cmp.detail_total_rows(totals, groups, optional_present)
+    )
+    summary = cmp.summary(groups, totals).select(*cmp.SUMMARY_COLUMNS)
+    return totals, detail.select(*cmp.DETAIL_COLUMNS), summary

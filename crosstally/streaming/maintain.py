@@ -29,7 +29,8 @@ from crosstally.operators import groups as gr
 from crosstally.operators.align import attached_rows
 from crosstally.operators.audits import _DAY_MICROS, delay_micros, is_late, mapping_ids
 from crosstally.plans.incremental import StoredReport, daily_schema, replace_groups, with_bucket
-from crosstally.plans.reconcile import reconcile_daily
+from crosstally.plans.reconcile import reconcile_daily, report_from_aligned
+from crosstally.sources import sinks
 from crosstally.sources.conform import conform_feed
 from crosstally.sources.schemas import RAW_SCHEMAS
 from crosstally.sources.stored import StoredTable, replace_rows
@@ -158,6 +159,7 @@ class StreamingReconciliation:
     """
 
     def __init__(self, spark: SparkSession, root: str, mapping: DataFrame, optional_present: frozenset[str]):
+        sinks.ensure_checkpoint_dir(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.mapping = mapping
@@ -190,14 +192,17 @@ class StreamingReconciliation:
             self.daily[feed].apply(load_id, lambda current: replace_rows(current, updates, keys, "date"))
             parts = {n: self.spark.createDataFrame([], daily_schema(s)) for n, s in FEEDS.items()}
             parts[feed] = updates
-            touched = attached_rows(self.slices, parts["dsp"], parts["ads"], parts["rm"]).select(
-                *gr.GROUP_ID
-            ).distinct()
-            report = reconcile_daily(
-                self.mapping, self._daily_tables(), True, self.optional_present, only_groups=touched
+            touched = (
+                attached_rows(self.slices, parts["dsp"], parts["ads"], parts["rm"])
+                .select(*gr.GROUP_ID)
+                .distinct()
+                .checkpoint()
             )
-            self.report.detail.apply(load_id, lambda cur: replace_groups(cur, with_bucket(report.detail), touched))
-            self.report.summary.apply(load_id, lambda cur: replace_groups(cur, with_bucket(report.summary), touched))
+            plan = reconcile_daily(self.mapping, self._daily_tables(), True, self.optional_present, only_groups=touched)
+            aligned = plan.aligned.checkpoint()
+            _, detail, summary = report_from_aligned(plan.groups, plan.slices, aligned, self.optional_present)
+            self.report.detail.apply(load_id, lambda cur: replace_groups(cur, with_bucket(detail), touched))
+            self.report.summary.apply(load_id, lambda cur: replace_groups(cur, with_bucket(summary), touched))
 
         return _run(agg, checkpoint, handle, f"{feed}_reconciliation")
 
