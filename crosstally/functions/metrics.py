@@ -66,3 +66,17 @@ def discrepancy_pct(base: Column | str, other: Column | str) -> Column:
 def rounded_pct(base: Column | str, other: Column | str) -> Column:
     """:func:`discrepancy_pct` rounded to 2 places, ties to even, never ``-0.0``."""
     return F.rint(discrepancy_pct(base, other) * 100) / 100 + F.lit(0.0)
+
+
+def discrepancy_pct_sql(base: str, other: str) -> str:
+    """:func:`discrepancy_pct` as SQL text over two column names.
+
+    Wide projections (ten gaps, fifteen masked metrics) are built from text so
+    each column costs one call into the JVM instead of one per operator.
+    """
+    return f"CASE WHEN {base} <> 0 THEN ({base} - {other}) / {base} * 100 END"
+
+
+def rounded_pct_sql(base: str, other: str) -> str:
+    """:func:`rounded_pct` as SQL text over two column names."""
+    return f"rint(({discrepancy_pct_sql(base, other)}) * 100) / 100 + 0.0D"

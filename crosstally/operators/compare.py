@@ -7,8 +7,6 @@ Hidden blocks are NULL in the detail; gaps need both of their blocks.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from crosstally.config import (
     SUMMARY_GAPS,
     SUMMARY_TOTALS,
 )
-from crosstally.functions import discrepancy_pct, id_label, rounded_pct
+from crosstally.functions import discrepancy_pct_sql, id_label, rounded_pct_sql
 from crosstally.operators.groups import GROUP_ID, SLICE_ID
 
 DETAIL_COLUMNS = (
@@ -49,27 +47,33 @@ SUMMARY_COLUMNS = (
 ALL_OPTIONAL = frozenset(m for spec in FEEDS.values() for m in spec.optional)
 
 
+def _gap_columns(rounded: bool) -> list[Column]:
+    pct = rounded_pct_sql if rounded else discrepancy_pct_sql
+    return [F.expr(f"{pct(c.base, c.other)} AS {c.name}") for c in COMPARISONS]
+
+
 def daily_gaps(df: DataFrame) -> list[Column]:
     """The ten unrounded gaps on daily rows; NULL where the base is 0."""
-    return [discrepancy_pct(c.base, c.other).alias(c.name) for c in COMPARISONS]
+    return _gap_columns(rounded=False)
 
 
 def daily_comparisons(aligned: DataFrame) -> DataFrame:
     return aligned.select(*SLICE_ID, "date", *daily_gaps(aligned))
 
 
-def _show(metric: str, optional_present: frozenset[str]) -> Column:
-    shown = F.col(f"show_{BLOCK_OF_METRIC[metric]}")
+def _show(metric: str, optional_present: frozenset[str]) -> str:
+    """SQL condition under which ``metric`` shows: its block shows and, for an
+    optional counter, the input carried its column."""
     if metric in ALL_OPTIONAL and metric not in optional_present:
-        return F.lit(False)
-    return shown
+        return "false"
+    return f"show_{BLOCK_OF_METRIC[metric]}"
 
 
 def masked(optional_present: frozenset[str]) -> list[Column]:
     """Metrics and gaps with hidden blocks set to NULL."""
-    metrics = [F.when(_show(m, optional_present), F.col(m)).alias(m) for m in ALL_METRICS]
+    metrics = [F.expr(f"CASE WHEN {_show(m, optional_present)} THEN {m} END AS {m}") for m in ALL_METRICS]
     gaps = [
-        F.when(F.col(f"show_{a}") & F.col(f"show_{b}"), F.col(c.name)).alias(c.name)
+        F.expr(f"CASE WHEN show_{a} AND show_{b} THEN {c.name} END AS {c.name}")
         for c in COMPARISONS
         for a, b in [c.blocks]
     ]
@@ -78,8 +82,7 @@ def masked(optional_present: frozenset[str]) -> list[Column]:
 
 def any_shown_nonzero(optional_present: frozenset[str]) -> Column:
     """True when some shown metric of the row is not 0 (negatives count)."""
-    terms = [_show(m, optional_present) & (F.col(m) != 0) for m in ALL_METRICS]
-    return reduce(lambda a, b: a | b, terms)
+    return F.expr(" OR ".join(f"({_show(m, optional_present)} AND {m} <> 0)" for m in ALL_METRICS))
 
 
 def group_totals(aligned_slices: DataFrame) -> DataFrame:
@@ -90,17 +93,16 @@ def group_totals(aligned_slices: DataFrame) -> DataFrame:
     slice. Gaps are ratios of these sums, rounded to 2 places (ties to even).
     Input is the aligned frame with the slice attributes of ``expand_slices``.
     """
-    sums = []
-    for m in ALL_METRICS:
-        value = F.when(F.col("is_primary"), F.col(m)) if BLOCK_OF_METRIC[m] == "ads" else F.col(m)
-        sums.append(F.coalesce(F.sum(value), F.lit(0.0)).alias(m))
-    totals = aligned_slices.groupBy(*GROUP_ID).agg(*sums, (F.sum("ads_lines") > 0).alias("ads_present"))
-    return totals.select(
-        *GROUP_ID,
-        *ALL_METRICS,
-        *[rounded_pct(c.base, c.other).alias(c.name) for c in COMPARISONS],
-        "ads_present",
-    )
+    sums = [
+        F.expr(
+            f"coalesce(sum(CASE WHEN is_primary THEN {m} END), 0D) AS {m}"
+            if BLOCK_OF_METRIC[m] == "ads"
+            else f"coalesce(sum({m}), 0D) AS {m}"
+        )
+        for m in ALL_METRICS
+    ]
+    totals = aligned_slices.groupBy(*GROUP_ID).agg(*sums, F.expr("sum(ads_lines) > 0 AS ads_present"))
+    return totals.select(*GROUP_ID, *ALL_METRICS, *_gap_columns(rounded=True), "ads_present")
 
 
 def detail_daily_rows(aligned_slices: DataFrame, optional_present: frozenset[str]) -> DataFrame:
@@ -158,7 +160,7 @@ def summary(groups: DataFrame, totals: DataFrame) -> DataFrame:
         F.coalesce("ads_present", F.lit(False)).alias("ads_present"),
         (F.size("rm_ids") > 0).alias("rm_present"),
         (F.size("creative_ids") > 0).alias("dsp_present"),
-        *[F.coalesce(m, F.lit(0.0)).alias(m) for m in SUMMARY_TOTALS],
+        *[F.expr(f"coalesce({m}, 0D) AS {m}") for m in SUMMARY_TOTALS],
         *SUMMARY_GAPS,
     )
 

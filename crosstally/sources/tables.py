@@ -70,11 +70,28 @@ def source_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list
     return _reader(spark, fmt).load(path).columns
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster when its source yields fewer splits than cores.
+
+    An export written as one file with one row group is read by a single task,
+    and every cleaning expression after it would run there too. Such inputs are
+    redistributed round-robin (after column pruning, which passes through the
+    exchange); inputs that already arrive in enough splits are left alone, so
+    large multi-file feeds are never reshuffled.
+    """
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> RawTable:
     """Read ``table`` from ``path`` with its declared schema; fail on a missing key column.
 
     Columns absent from the source are not invented here; ``present`` tells the
-    conforming step which optional counters the export carried.
+    conforming step which optional counters the export carried. Feeds read in
+    too few splits are spread over the cluster (see :func:`spread`); the
+    crosswalk keeps its file order.
     """
     declared = RAW_SCHEMAS[table]
     available = {c.lower(): c for c in source_columns(spark, path, fmt)}
@@ -83,6 +100,8 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
         raise InputError(f"{table} must contain column(s) {', '.join(missing)} (even if values are blank)")
     fields = [f for f in declared.fields if f.name.lower() in available]
     df = _reader(spark, fmt).schema(T.StructType(fields)).load(path)
+    if table != "placement_map":
+        df = spread(spark, df)
     return RawTable(table, df, frozenset(f.name for f in fields))
 
 
