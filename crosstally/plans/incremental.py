@@ -22,8 +22,9 @@ from crosstally.config import FEEDS, FeedSpec
 from crosstally.operators import daily as dl
 from crosstally.operators import groups as gr
 from crosstally.operators.align import attached_rows
-from crosstally.plans.reconcile import Inputs, reconcile
+from crosstally.plans.reconcile import Inputs, reconcile, report_from_aligned
 from crosstally.plans.runs import DETAIL_SCHEMA, SUMMARY_SCHEMA
+from crosstally.sources import sinks
 from crosstally.sources.stored import StoredTable, touched_partitions
 
 # Loads at or after this instant form the increment of the upsert and
@@ -107,18 +108,35 @@ class StoredReport:
         self.detail = StoredTable(spark, f"{root}/detail", _bucketed(DETAIL_SCHEMA), "group_bucket")
         self.summary = StoredTable(spark, f"{root}/summary", _bucketed(SUMMARY_SCHEMA), "group_bucket")
 
+    def _pending(self, load_id: str) -> bool:
+        return load_id not in self.detail.applied_loads() or load_id not in self.summary.applied_loads()
+
+    def _outputs(self, inputs: Inputs, only_groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """Detail and summary of a reconciliation whose aligned rows are checkpointed
+        once to the shared folder, so the feeds are aggregated once for both."""
+        sinks.ensure_checkpoint_dir(self.spark)
+        plan = reconcile(self.spark, inputs, only_groups=only_groups)
+        aligned = plan.aligned.checkpoint()
+        _, detail, summary = report_from_aligned(plan.groups, plan.slices, aligned, inputs.optional_present)
+        return detail, summary
+
     def store(self, inputs: Inputs, load_id: str) -> None:
         """Store a first full run."""
-        report = reconcile(self.spark, inputs)
-        self.detail.apply(load_id, lambda _: with_bucket(report.detail))
-        self.summary.apply(load_id, lambda _: with_bucket(report.summary))
+        if not self._pending(load_id):
+            return
+        detail, summary = self._outputs(inputs)
+        self.detail.apply(load_id, lambda _: with_bucket(detail))
+        self.summary.apply(load_id, lambda _: with_bucket(summary))
 
     def refresh(self, inputs: Inputs, increment: Inputs, load_id: str) -> None:
         """Recompute the groups ``increment`` touches over all of ``inputs``; replace their rows."""
-        touched = touched_groups(inputs, increment, self.spark)
-        report = reconcile(self.spark, inputs, only_groups=touched)
-        self.detail.apply(load_id, lambda cur: replace_groups(cur, with_bucket(report.detail), touched))
-        self.summary.apply(load_id, lambda cur: replace_groups(cur, with_bucket(report.summary), touched))
+        if not self._pending(load_id):
+            return
+        sinks.ensure_checkpoint_dir(self.spark)
+        touched = touched_groups(inputs, increment, self.spark).checkpoint()
+        detail, summary = self._outputs(inputs, only_groups=touched)
+        self.detail.apply(load_id, lambda cur: replace_groups(cur, with_bucket(detail), touched))
+        self.summary.apply(load_id, lambda cur: replace_groups(cur, with_bucket(summary), touched))
 
     def read_detail(self) -> DataFrame:
         return self.detail.read().drop("group_bucket")
