@@ -15,10 +15,10 @@ from pyspark.sql import types as T
 from crosstally.config import FEEDS, LATENESS_DAYS, FeedSpec
 from crosstally.functions import coerce_metric, day_start, id_text, metric_state, normalize_id, parse_report_date
 from crosstally.operators.mapping import mapping_warnings
-from crosstally.sources.conform import _date_dtype, _date_source, conform_feed
+from crosstally.sources.conform import date_dtype, date_source, conform_feed
 from crosstally.sources.tables import RawTable
 
-_DAY_MICROS = 86_400_000_000
+DAY_MICROS = 86_400_000_000
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -94,11 +94,6 @@ def metric_coercion_audit(raws: dict[str, RawTable | None]) -> DataFrame:
     return union_all(parts)
 
 
-def feed_lines(raw: RawTable, spec: FeedSpec) -> DataFrame:
-    """Conformed lines of a feed, dated or not, with the raw day as text."""
-    return conform_feed(raw, spec).withColumn("raw_date", _date_source(raw, spec).cast("string"))
-
-
 def duplicate_feed_lines(raws: dict[str, RawTable | None]) -> DataFrame:
     """Sets of lines identical in every raw column (NULLs equal), with their copy count."""
     parts = []
@@ -111,7 +106,7 @@ def duplicate_feed_lines(raws: dict[str, RawTable | None]) -> DataFrame:
             copies.select(
                 F.lit(spec.name).alias("feed"),
                 id_text(F.col(spec.key), raw.dtype(spec.key)).alias("id"),
-                parse_report_date(_date_source(raw, spec), _date_dtype(raw, spec)).alias("date"),
+                parse_report_date(date_source(raw, spec), date_dtype(raw, spec)).alias("date"),
                 "copies",
             )
         )
@@ -170,7 +165,7 @@ def delay_micros(date: Column | str, loaded_at: Column | str) -> Column:
 
 
 def is_late(date: Column | str = "date", loaded_at: Column | str = "loaded_at", days: int = LATENESS_DAYS) -> Column:
-    return delay_micros(date, loaded_at) > F.lit(days * _DAY_MICROS)
+    return delay_micros(date, loaded_at) > F.lit(days * DAY_MICROS)
 
 
 def late_lines_by_day(conformed: dict[str, DataFrame], days: int = LATENESS_DAYS) -> DataFrame:
@@ -183,7 +178,7 @@ def late_lines_by_day(conformed: dict[str, DataFrame], days: int = LATENESS_DAYS
             .agg(
                 F.count(F.lit(1)).alias("n_lines"),
                 F.sum(F.when(is_late(days=days), 1).otherwise(0)).cast("bigint").alias("n_late"),
-                F.max(F.floor(delay_micros("date", "loaded_at") / F.lit(_DAY_MICROS))).cast("bigint").alias(
+                F.max(F.floor(delay_micros("date", "loaded_at") / F.lit(DAY_MICROS))).cast("bigint").alias(
                     "max_delay_days"
                 ),
             )

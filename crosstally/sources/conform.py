@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.config import ADS_FEED, DSP_FEED, FEEDS, RM_FEED, FeedSpec
+from crosstally.config import FEEDS, FeedSpec
 from crosstally.functions import coerce_metric, id_text, normalize_id, parse_report_date
 from crosstally.sources.schemas import CONFORMED_SCHEMAS
 from crosstally.sources.tables import RawTable
@@ -27,14 +27,16 @@ def conform_mapping(raw: RawTable) -> DataFrame:
     return df.select(order.cast("bigint").alias("row_no"), *ids)
 
 
-def _date_source(raw: RawTable, spec: FeedSpec) -> Column:
+def date_source(raw: RawTable, spec: FeedSpec) -> Column:
+    """The raw column holding a feed line's day."""
     if spec.date_column in raw.present:
         return F.col(spec.date_column)
     # An export without its day column carries the day first, as spreadsheets do.
     return F.col(raw.df.columns[0])
 
 
-def _date_dtype(raw: RawTable, spec: FeedSpec):
+def date_dtype(raw: RawTable, spec: FeedSpec):
+    """The declared type of :func:`date_source`."""
     name = spec.date_column if spec.date_column in raw.present else raw.df.columns[0]
     return raw.dtype(name)
 
@@ -49,7 +51,7 @@ def conform_feed(raw: RawTable, spec: FeedSpec, formats: tuple[str, ...] | None
     """Every line of a feed with ``date`` (NULL when the day does not parse),
     normalized key, counters as finite doubles and derived gross totals."""
     date_kwargs = {} if formats is None else {"formats": formats}
-    date = parse_report_date(_date_source(raw, spec), _date_dtype(raw, spec), **date_kwargs)
+    date = parse_report_date(date_source(raw, spec), date_dtype(raw, spec), **date_kwargs)
     key = id_text(F.col(spec.key), raw.dtype(spec.key))
     metrics = {m: _metric(raw, m) for m in spec.metrics}
     derived = [(metrics[a] + metrics[b]).alias(name) for name, (a, b) in spec.derived.items()]
@@ -65,11 +67,11 @@ def conform_feed(raw: RawTable, spec: FeedSpec, formats: tuple[str, ...] | None
 
 def quarantine_lines(raw: RawTable, spec: FeedSpec) -> DataFrame:
     """Lines whose day is missing or does not parse, with what they would have added."""
-    date = parse_report_date(_date_source(raw, spec), _date_dtype(raw, spec))
+    date = parse_report_date(date_source(raw, spec), date_dtype(raw, spec))
     loaded = F.col("loaded_at") if "loaded_at" in raw.present else F.lit(None).cast("timestamp_ntz")
     return raw.df.where(date.isNull()).select(
         F.lit(spec.name).alias("feed"),
-        _date_source(raw, spec).cast("string").alias("raw_date"),
+        date_source(raw, spec).cast("string").alias("raw_date"),
         id_text(F.col(spec.key), raw.dtype(spec.key)).alias("id"),
         _metric(raw, spec.impressions).alias("impressions"),
         _metric(raw, spec.clicks).alias("clicks"),
@@ -87,18 +89,6 @@ def empty_feed(spark, feed: str) -> DataFrame:
     return spark.createDataFrame([], CONFORMED_SCHEMAS[feed])
 
 
-def conform_dsp(raw: RawTable) -> DataFrame:
-    return conform_feed(raw, DSP_FEED)
-
-
-def conform_ads(raw: RawTable) -> DataFrame:
-    return conform_feed(raw, ADS_FEED)
-
-
-def conform_rm(raw: RawTable) -> DataFrame:
-    return conform_feed(raw, RM_FEED)
-
-
 def optional_present(raws: dict[str, RawTable | None]) -> frozenset[str]:
     """Optional counters whose column the supplied feeds carry."""
     present: set[str] = set()

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from crosstally.sources.tables import _hadoop_fs
+from crosstally.sources.tables import hadoop_fs
 
 FORMAT = "parquet"
 
@@ -43,7 +43,7 @@ def new_run_folder(spark: SparkSession, job: str, root: str | None = None) -> st
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 

@@ -33,7 +33,7 @@ class RawTable:
         return self.df.schema[column].dataType
 
 
-def _hadoop_fs(spark: SparkSession, folder: str):
+def hadoop_fs(spark: SparkSession, folder: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
@@ -41,7 +41,7 @@ def _hadoop_fs(spark: SparkSession, folder: str):
 
 def find_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> str | None:
     """Path of table ``name`` inside ``folder``, matched case-insensitively, or None."""
-    fs, path = _hadoop_fs(spark, folder)
+    fs, path = hadoop_fs(spark, folder)
     if not fs.exists(path):
         raise InputError(f"input folder not found: {folder}")
     wanted = name.lower()

@@ -27,7 +27,7 @@ from crosstally.config import FEEDS, LATENESS_DAYS, FeedSpec
 from crosstally.operators import daily as dl
 from crosstally.operators import groups as gr
 from crosstally.operators.align import attached_rows
-from crosstally.operators.audits import _DAY_MICROS, delay_micros, is_late, mapping_ids
+from crosstally.operators.audits import DAY_MICROS, delay_micros, is_late, mapping_ids
 from crosstally.plans.incremental import StoredReport, daily_schema, replace_groups, with_bucket
 from crosstally.plans.reconcile import reconcile_daily, report_from_aligned
 from crosstally.sources import sinks
@@ -96,7 +96,7 @@ def stream_late_lines(
     agg = lines.groupBy(F.lit(feed).alias("feed"), "date").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.when(is_late(days=days), 1).otherwise(0)).cast("bigint").alias("n_late"),
-        F.max(F.floor(delay_micros("date", "loaded_at") / F.lit(_DAY_MICROS))).cast("bigint").alias("max_delay_days"),
+        F.max(F.floor(delay_micros("date", "loaded_at") / F.lit(DAY_MICROS))).cast("bigint").alias("max_delay_days"),
     )
 
     def handle(updates: DataFrame, batch_id: int) -> None:
