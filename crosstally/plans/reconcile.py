@@ -84,8 +84,9 @@ class Report:
     rm_enabled: bool
 
     def summary_view(self) -> DataFrame:
-        """The summary, without the rich-media columns when that feed takes no part."""
-        if self.rm_enabled:
+        """The summary, without the rich-media columns when that feed takes no part:
+        it was not supplied, or no group has a rich-media placement."""
+        if self.rm_enabled and not self.summary.where("rm_present").isEmpty():
             return self.summary
         return self.summary.drop(*RM_SUMMARY_COLUMNS)
 

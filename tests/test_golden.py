@@ -1,9 +1,11 @@
 """The hand-worked case: every figure below was computed by hand from the inputs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from crosstally.plans.inputs import inputs_from_raw
 from crosstally.plans.reconcile import reconcile
+from crosstally.sources.tables import RawTable
 from tests import golden
 
 
@@ -144,3 +146,17 @@ def test_optional_column_hidden(spark):
     rep = run(spark, ads=("ads_invalid_clicks",))
     t = rows_by(rep.detail.where("is_total"), "group_key")
     assert t["900"].ads_invalid_clicks is None and t["900"].ads_total_clicks == 13
+
+
+def test_rm_columns_dropped_when_no_group_has_rm(spark):
+    raws = {
+        "placement_map": golden.text_table(spark, "placement_map", golden.MAPPING, drop=()),
+        "dsp_report": golden.text_table(spark, "dsp_report", golden.DSP),
+        "ads_report": golden.text_table(spark, "ads_report", golden.ADS),
+        "rm_report": golden.text_table(spark, "rm_report", golden.RM),
+    }
+    no_rm = raws["placement_map"].df.withColumn("rm_id", F.lit(None).cast("string"))
+    raws["placement_map"] = RawTable("placement_map", no_rm, raws["placement_map"].present)
+    rep = reconcile(spark, inputs_from_raw(raws))
+    assert "rm_loaded" not in rep.summary_view().columns
+    assert "rm_loaded" in run(spark).summary_view().columns
