@@ -42,4 +42,6 @@ def with_positions(df: DataFrame, keys: tuple[str, ...], partitions: int | None
 
 def report_positions(detail: DataFrame) -> DataFrame:
     """Every detail row with its 1-based position in the report."""
-    return with_positions(detail.select(*ORDER_KEYS), ORDER_KEYS).select("position", *ORDER_KEYS)
+    return with_positions(detail.select(*ORDER_KEYS), ORDER_KEYS).select(
+        "position", "group_kind", "group_key", "is_total", "rm_id", "date"
+    )
