@@ -132,17 +132,23 @@ def reconcile_daily(
     rm_enabled: bool,
     optional_present: frozenset[str],
     only_groups: DataFrame | None = None,
+    groups: DataFrame | None = None,
+    slices: DataFrame | None = None,
 ) -> Report:
     """The reconciliation from daily feed aggregates (with ``n_lines``) instead of lines.
 
     This is the entry for callers that keep the daily aggregates themselves,
-    such as the streaming jobs.
+    such as the streaming jobs; they may also pass ``groups`` and ``slices``
+    materialized once, instead of deriving them from the crosswalk each time.
     """
-    index = gr.id_index(mapping)
-    groups = gr.resolve_groups(mapping, rm_enabled=rm_enabled, index=index)
+    if groups is None or slices is None:
+        index = gr.id_index(mapping)
+        groups = gr.resolve_groups(mapping, rm_enabled=rm_enabled, index=index)
+        slices = gr.expand_slices(groups, mapping, index=index)
     if only_groups is not None:
-        groups = groups.join(only_groups.select(*gr.GROUP_ID).distinct(), list(gr.GROUP_ID), "left_semi")
-    slices = gr.expand_slices(groups, mapping, index=index)
+        keep = only_groups.select(*gr.GROUP_ID).distinct()
+        groups = groups.join(keep, list(gr.GROUP_ID), "left_semi")
+        slices = slices.join(keep, list(gr.GROUP_ID), "left_semi")
     aligned = al.align(slices, daily["dsp"], daily["ads"], daily["rm"])
     totals, detail, summary = report_from_aligned(groups, slices, aligned, optional_present)
     return Report(

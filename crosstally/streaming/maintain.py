@@ -169,7 +169,8 @@ class StreamingReconciliation:
             n: StoredTable(spark, f"{self.root}/daily_{n}", daily_schema(s), "date") for n, s in FEEDS.items()
         }
         index = gr.id_index(mapping)
-        self.slices = gr.expand_slices(gr.resolve_groups(mapping, index=index), mapping, index=index)
+        self.groups = gr.resolve_groups(mapping, index=index).checkpoint()
+        self.slices = gr.expand_slices(self.groups, mapping, index=index).checkpoint()
 
     def _daily_tables(self) -> dict[str, DataFrame]:
         return {n: t.read() for n, t in self.daily.items()}
@@ -177,7 +178,9 @@ class StreamingReconciliation:
     def start_empty(self) -> None:
         """Store the report of no lines at all: every group present and empty."""
         empty = {n: self.spark.createDataFrame([], daily_schema(s)) for n, s in FEEDS.items()}
-        report = reconcile_daily(self.mapping, empty, True, self.optional_present)
+        report = reconcile_daily(
+            self.mapping, empty, True, self.optional_present, groups=self.groups, slices=self.slices
+        )
         self.report.detail.apply("initial", lambda _: with_bucket(report.detail))
         self.report.summary.apply("initial", lambda _: with_bucket(report.summary))
 
@@ -198,7 +201,15 @@ class StreamingReconciliation:
                 .distinct()
                 .checkpoint()
             )
-            plan = reconcile_daily(self.mapping, self._daily_tables(), True, self.optional_present, only_groups=touched)
+            plan = reconcile_daily(
+                self.mapping,
+                self._daily_tables(),
+                True,
+                self.optional_present,
+                only_groups=touched,
+                groups=self.groups,
+                slices=self.slices,
+            )
             aligned = plan.aligned.checkpoint()
             _, detail, summary = report_from_aligned(plan.groups, plan.slices, aligned, self.optional_present)
             self.report.detail.apply(load_id, lambda cur: replace_groups(cur, with_bucket(detail), touched))
