@@ -1,5 +1,7 @@
 """The small hand-worked reconciliation case, as raw text tables.
 
+All IDs and counts below are made up for the tests.
+
 The feeds use a ``date`` column as their first column, as a spreadsheet export
 would; every field is text and an empty field is NULL.
 """

@@ -14,6 +14,7 @@ SCHEMA = T.StructType(
 
 
 def rows(spark, data):
+    """Rows made up for the tests: key, value, day."""
     return spark.createDataFrame(data, "k string, v double, day string").withColumn("day", F.col("day").cast("date"))
 
 
