@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosstally.llm.exact_dedup import mark_exact_copies
 from crosstally.llm.mixing import take_mix
+from crosstally.llm.pieces import MODEL_FILE, encode_documents
 from crosstally.llm.shared import corpus_table
 
 
@@ -17,3 +21,14 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all sources to their target weights takes of each document."""
     return take_mix(corpus_table(spark, tables_dir, "documents"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's piece IDs and of the text they decode to.
+
+    ``tokenizer_dir`` holds the vocabulary; the environment's ``TOKENIZER_DIR`` if not given.
+    """
+    model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE)
+    return encode_documents(corpus_table(spark, tables_dir, "documents"), model_file).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )

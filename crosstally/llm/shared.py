@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +37,20 @@ def without_blanks(text: Column) -> Column:
     for blank in BLANKS:
         out = F.replace(out, F.lit(blank), F.lit(""))
     return out
+
+
+def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that ``column`` holds ``size`` bytes at most, or a single row."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        texts = batch[column]
+        if texts.buffers()[1] is None:
+            yield batch
+            continue
+        ends = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        start = 0
+        while start < len(texts):
+            end = max(start + 1, int(np.searchsorted(ends, int(ends[start]) + size, side="right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end
