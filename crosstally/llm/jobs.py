@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.llm.exact_dedup import mark_exact_copies
+from crosstally.llm.line_dedup import without_shared_lines
 from crosstally.llm.mixing import take_mix
 from crosstally.llm.pieces import MODEL_FILE, encode_documents
 from crosstally.llm.shared import corpus_table
@@ -32,3 +33,13 @@ def piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None =
     return encode_documents(corpus_table(spark, tables_dir, "documents"), model_file).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document has and loses because other documents hold them too."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    breaks = F.char_length("text") - F.char_length(F.replace("text", F.lit("\n"), F.lit("")))
+    n_lines = F.coalesce(breaks, F.lit(0)).cast("long") + 1
+    return without_shared_lines(docs.select("doc_id", "text", n_lines.alias("n_lines")), ["doc_id", "n_lines"]).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    )
