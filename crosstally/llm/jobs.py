@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.llm.exact_dedup import mark_exact_copies
@@ -12,6 +12,10 @@ from crosstally.llm.line_dedup import without_shared_lines
 from crosstally.llm.mixing import take_mix
 from crosstally.llm.pieces import MODEL_FILE, encode_documents
 from crosstally.llm.shared import corpus_table
+from crosstally.llm.toxicity import ToxicityModel, fit_toxicity
+
+#: One of so many documents is held out from learning, by the checksum of its ID.
+HELD_OUT_SHARE = 5
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,3 +47,20 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return without_shared_lines(docs.select("doc_id", "text", n_lines.alias("n_lines")), ["doc_id", "n_lines"]).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     )
+
+
+def _held_out(doc_id: str) -> Column:
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % HELD_OUT_SHARE == 0
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str, docs: DataFrame) -> ToxicityModel:
+    """The model learned from the labels of all documents that aren't held out."""
+    return fit_toxicity(docs, corpus_table(spark, tables_dir, "labels").where(~_held_out("doc_id")))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score and the label it predicts."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    scores = toxicity_model(spark, tables_dir, docs).scores(F.col("text"))
+    scored = docs.select("doc_id", F.coalesce(_held_out("doc_id"), F.lit(False)).alias("held_out"), scores.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
