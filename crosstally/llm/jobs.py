@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crosstally.llm.exact_dedup import mark_exact_copies
 from crosstally.llm.line_dedup import without_shared_lines
 from crosstally.llm.mixing import take_mix
+from crosstally.llm.personal_data import PATTERN_KINDS, find_personal_data
 from crosstally.llm.pieces import MODEL_FILE, encode_documents
 from crosstally.llm.shared import corpus_table
 from crosstally.llm.toxicity import ToxicityModel, fit_toxicity
@@ -64,3 +65,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = toxicity_model(spark, tables_dir, docs).scores(F.col("text"))
     scored = docs.select("doc_id", F.coalesce(_held_out("doc_id"), F.lit(False)).alias("held_out"), scores.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of exact patterns, and all spans."""
+    found = find_personal_data(corpus_table(spark, tables_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter(F.col("pattern_spans.kind"), lambda k: k == kind)).cast("long")
+    counts = [of_kind(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("pattern_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
