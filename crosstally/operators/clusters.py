@@ -11,34 +11,39 @@ that reaches the driver is whether the edges changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
+from crosstally.sources.sinks import ensure_checkpoint_dir
+
+ID_COLUMNS = {"creative": "creative_id", "rm": "rm_id", "ads": "ads_id"}
 
 
 def id_nodes(mapping: DataFrame) -> DataFrame:
     """Per crosswalk line, its non-NULL IDs as ``kind:id`` nodes."""
     tagged = [
-        F.when(F.col(c).isNotNull(), F.struct(F.lit(k).alias("id_kind"), F.col(c).alias("id")))
-        for k, c in (("creative", "creative_id"), ("rm", "rm_id"), ("ads", "ads_id"))
+        F.when(F.col(c).isNotNull(), F.struct(F.lit(k).alias("id_kind"), F.col(c).alias("id"))) for k, c in ID_COLUMNS.items()
     ]
     return mapping.select("row_no", F.explode(F.filter(F.array(*tagged), lambda x: x.isNotNull())).alias("n")).select(
         "row_no", "n.id_kind", "n.id", F.concat_ws(":", "n.id_kind", "n.id").alias("node")
     )
 
 
-def line_edges(nodes: DataFrame) -> DataFrame:
+def line_edges(mapping: DataFrame) -> DataFrame:
     """Each line's nodes linked to the line's least node (a star spans the line)."""
-    least = nodes.groupBy("row_no").agg(F.min("node").alias("hub"))
+    nodes = F.filter(F.array(*_tagged_texts()), lambda x: x.isNotNull())
     return (
-        nodes.join(least, "row_no")
-        .where(F.col("node") != F.col("hub"))
-        .select(F.col("node").alias("u"), F.col("hub").alias("v"))
+        mapping.select(nodes.alias("nodes"))
+        .select(F.explode("nodes").alias("u"), F.array_min("nodes").alias("v"))
+        .where(F.col("u") != F.col("v"))
         .distinct()
     )
 
 
+def _tagged_texts() -> list[Column]:
+    return [F.concat(F.lit(f"{kind}:"), F.col(column)) for kind, column in ID_COLUMNS.items()]
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
@@ -65,34 +70,34 @@ def _normalized(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges: their number and a sum of their hashes."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node of its component.
 
-    ``nodes`` has a ``node`` column, ``edges`` columns ``u`` and ``v``.
+    ``nodes`` has a ``node`` column, ``edges`` columns ``u`` and ``v`` of the same type.
+    Ends when a round changes nothing, however many rounds that takes.
     """
-    current = _normalized(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _normalized(_small_star(_large_star(current))).checkpoint()
-        if _same(nxt, current):
-            break
-        current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    ensure_checkpoint_dir(nodes.sparkSession)
+    current = _normalized(edges).where(F.col("u") != F.col("v")).checkpoint()
+    before = None
+    while (now := _fingerprint(current)) != before:
+        before = now
+        current = _small_star(_large_star(current)).checkpoint()
     # At convergence every component is a star around its least node.
-    centre = _normalized(_large_star(current)).groupBy(F.col("u").alias("node")).agg(F.min("v").alias("centre"))
+    centre = current.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("centre"))
     return nodes.select("node").distinct().join(centre, "node", "left").select(
-        "node", F.least(F.coalesce("centre", "node"), F.col("node")).alias("cluster_id")
+        "node", F.coalesce("centre", "node").alias("cluster_id")
     )
 
 
 def mapping_id_clusters(mapping: DataFrame) -> DataFrame:
     """Every crosswalk node with its cluster (least node text) and the cluster's size."""
     nodes = id_nodes(mapping)
-    labels = connected_components(nodes, line_edges(nodes))
+    labels = connected_components(nodes, line_edges(mapping))
     kinds = nodes.select("node", "id_kind", "id").distinct()
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(kinds, "node").join(sizes, "cluster_id").select(
