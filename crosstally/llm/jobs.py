@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally.llm.embedding_dedup import link_near_vectors
 from crosstally.llm.exact_dedup import mark_exact_copies
 from crosstally.llm.line_dedup import without_shared_lines
+from crosstally.llm.main_text import extract_main_text
 from crosstally.llm.mixing import take_mix
 from crosstally.llm.personal_data import PATTERN_KINDS, find_personal_data
 from crosstally.llm.pieces import MODEL_FILE, encode_documents
@@ -74,3 +76,14 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     of_kind = lambda kind: F.size(F.filter(F.col("pattern_spans.kind"), lambda k: k == kind)).cast("long")
     counts = [of_kind(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("pattern_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its number of near-duplicates and the one that stays of its group."""
+    return link_near_vectors(corpus_table(spark, tables_dir, "embeddings"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length in code points."""
+    pages = extract_main_text(corpus_table(spark, tables_dir, "pages"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
