@@ -12,6 +12,7 @@ from crosstally.llm.exact_dedup import mark_exact_copies
 from crosstally.llm.line_dedup import without_shared_lines
 from crosstally.llm.main_text import extract_main_text
 from crosstally.llm.mixing import take_mix
+from crosstally.llm.near_dedup import group_near_copies
 from crosstally.llm.personal_data import PATTERN_KINDS, find_personal_data
 from crosstally.llm.pieces import MODEL_FILE, encode_documents
 from crosstally.llm.shared import corpus_table
@@ -87,3 +88,8 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its length in code points."""
     pages = extract_main_text(corpus_table(spark, tables_dir, "pages"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates and whether it is the one that stays."""
+    return group_near_copies(corpus_table(spark, tables_dir, "documents"))
