@@ -6,8 +6,8 @@
    stops once its next arrival is later than all registers' first ones. Two documents agree in a
    register with their probability Jaccard similarity.
 2. *Bands.* Documents that agree in all registers of a band are candidates. In a small bucket all are
-   paired; in a larger one each meets the bucket's first document and its neighbours in an order that
-   puts documents agreeing in the next band side by side. So pairs grow with the documents, not with
+   paired; a larger one is put in an order in which documents that agree in the next band stand side by
+   side, each meets its neighbours there, and the first of each such run the bucket's first document. So pairs grow with the documents, not with
    the square of a bucket, and groups of thousands stay connected.
 3. *Verification.* A pair is linked if the Jaccard similarity of its sets of runs is high enough.
 
@@ -148,11 +148,18 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     members = classes.select("node", "bands", F.posexplode("bands").alias("band", "key")).select("band", "key", "node", following.alias("next"))
     buckets = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("hub")).where("size > 1")
     shared = members.join(buckets, ["band", "key"]).withColumn("part", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / PART_ROWS)))
-    in_order = Window.partitionBy("band", "key", "part").orderBy("next", F.xxhash64("node")).rowsBetween(1 - SMALL_BUCKET, -1)
-    met = F.when(F.col("size") <= SMALL_BUCKET, F.col("before")).otherwise(
-        F.concat(F.slice(F.reverse("before"), 1, NEIGHBOURS), F.array("hub"))
+    in_order = Window.partitionBy("band", "key", "part").orderBy("next", F.xxhash64("node"))
+    neighbours = F.slice(F.reverse("before"), 1, NEIGHBOURS)
+    met = (
+        F.when(F.col("size") <= SMALL_BUCKET, F.col("before"))
+        .when(F.col("next") == F.col("next_before"), neighbours)  # connected with the first document through them
+        .otherwise(F.concat(neighbours, F.array("hub")))
     )
-    paired = shared.withColumn("before", F.collect_list("node").over(in_order)).select("node", F.explode(met).alias("other"))
+    paired = shared.select(
+        "*",
+        F.collect_list("node").over(in_order.rowsBetween(1 - SMALL_BUCKET, -1)).alias("before"),
+        F.lag("next").over(in_order).alias("next_before"),
+    ).select("node", F.explode(met).alias("other"))
     pairs = paired.where(F.col("node") != F.col("other"))
     return pairs.select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v")).distinct()
 
