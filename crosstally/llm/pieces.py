@@ -110,7 +110,7 @@ class PieceCoder:
         rare = np.flatnonzero(same)
         formed[rare] = self._pieces_formed(symbols[rare], symbols[rare + 1])
         joined[rare] = np.isin(points[rare].astype(np.int64) << 32 | points[rare + 1], self.neighbours)
-        run = np.cumsum(np.r_[0, ~joined[:-1]], dtype=np.int32)
+        run = np.cumsum(np.r_[0, ~joined[:-1]], dtype=np.int32)[: len(symbols)]
         word_of_run = word[np.flatnonzero(np.r_[True, run[1:] != run[:-1]])] if len(run) else word
         done = []
         sizes = np.bincount(run) if len(run) else run
