@@ -20,6 +20,7 @@ twice.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -73,12 +74,22 @@ class StoredTable:
         ).withColumn("recorded_at", F.current_timestamp())
         row.coalesce(1).write.mode("append").json(f"{self.root}/ledger")
 
-    def _state(self, load_id: str) -> tuple[bool, str | None]:
-        """(applied, staged path) of a load according to the ledger."""
-        rows = self.ledger().where(F.col("load_id") == load_id).select("state", "staged_path").collect()
-        applied = any(r.state == "applied" for r in rows)
-        staged = [r.staged_path for r in rows if r.state == "staged"]
-        return applied, (staged[-1] if staged else None)
+    def _unfinished(self) -> list[tuple[str, str]]:
+        """Loads that were staged but not applied, and their staged paths, in the order of staging."""
+        steps = self.ledger()
+        applied = steps.where(F.col("state") == "applied").select("load_id")
+        staged = steps.where(F.col("state") == "staged").join(applied, "load_id", "left_anti")
+        return [(r.load_id, r.staged_path) for r in staged.orderBy("recorded_at").collect()]
+
+    def _replace_partitions(self, load_id: str, staged: str) -> None:
+        (
+            sinks.read_table_back(self.spark, staged, self.schema)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.partition_column)
+            .parquet(self.data_path)
+        )
+        self._record(load_id, "applied", staged)
 
     def applied_loads(self) -> list[str]:
         return [r.load_id for r in self.ledger().where(F.col("state") == "applied").select("load_id").distinct().collect()]
@@ -89,21 +100,19 @@ class StoredTable:
         ``new_partitions(current)`` returns the complete new content of every
         partition the load touches, computed from the current rows.
         """
-        applied, staged = self._state(load_id)
-        if applied:
+        # A load that stopped halfway comes first: its content was computed from the rows as they are now.
+        unfinished = self._unfinished()
+        for other, staged in unfinished:
+            self._replace_partitions(other, staged)
+        if any(other == load_id for other, _ in unfinished):
+            return True
+        if not self.ledger().where((F.col("load_id") == load_id) & (F.col("state") == "applied")).isEmpty():
             return False
-        if staged is None:
-            staged = f"{self.root}/staged/load={load_id}/attempt={uuid.uuid4().hex[:12]}"
-            sinks.write_table(new_partitions(self.read()).select(*self.schema.fieldNames()), staged)
-            self._record(load_id, "staged", staged)
-        content = sinks.read_table_back(self.spark, staged, self.schema)
-        (
-            content.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_column)
-            .parquet(self.data_path)
-        )
-        self._record(load_id, "applied", staged)
+        name = re.sub(r"[^\w.-]", "_", load_id)  # not every file system takes colons
+        staged = f"{self.root}/staged/load={name}/attempt={uuid.uuid4().hex[:12]}"
+        sinks.write_table(new_partitions(self.read()).select(*self.schema.fieldNames()), staged)
+        self._record(load_id, "staged", staged)
+        self._replace_partitions(load_id, staged)
         return True
 
 

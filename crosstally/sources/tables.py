@@ -10,8 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crosstally.config import FEEDS
 from crosstally.sources.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
 
 _EXTENSIONS = {"parquet": ".parquet", "csv": ".csv", "json": ".json", "orc": ".orc"}
@@ -54,55 +56,41 @@ def find_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return None
 
 
-def _reader(spark: SparkSession, fmt: str):
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("mode", "PERMISSIVE")
-    return reader
-
-
-def source_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str]:
-    """Column names a source declares, read from its footer or header only."""
-    if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path).columns
-    if fmt == "json":
-        return spark.read.option("samplingRatio", 0.01).json(path).columns
-    return _reader(spark, fmt).load(path).columns
+def source_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType:
+    """The columns a source has, in its order. CSV columns are text, named by the header.
 
-
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster when its source yields fewer splits than cores.
-
-    An export written as one file with one row group is read by a single task,
-    and every cleaning expression after it would run there too. Such inputs are
-    redistributed round-robin (after column pruning, which passes through the
-    exchange); inputs that already arrive in enough splits are left alone, so
-    large multi-file feeds are never reshuffled.
+    JSON lines name their own columns, so all of them are read.
     """
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    reader = spark.read.format(fmt)
+    return (reader.option("header", True) if fmt == "csv" else reader).load(path).schema
 
 
 def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> RawTable:
-    """Read ``table`` from ``path`` with its declared schema; fail on a missing key column.
+    """Read ``table`` from ``path`` with its declared types; fail on a missing key column.
 
-    Columns absent from the source are not invented here; ``present`` tells the
-    conforming step which optional counters the export carried. Feeds read in
-    too few splits are spread over the cluster (see :func:`spread`); the
-    crosswalk keeps its file order.
+    Columns are found by name, without regard to case, wherever they stand and whatever
+    stands beside them. Columns absent from the source are not invented here; ``present``
+    tells the conforming step which optional counters the export carried. A feed without
+    its day column keeps the source's first column, which then holds the day. The files of
+    a CSV table must share one header; a file with another one fails the read.
     """
-    declared = RAW_SCHEMAS[table]
-    available = {c.lower(): c for c in source_columns(spark, path, fmt)}
+    declared = {f.name.lower(): f for f in RAW_SCHEMAS[table].fields}
+    source = source_schema(spark, path, fmt)
+    available = {f.name.lower() for f in source.fields}
     missing = [c for c in REQUIRED_COLUMNS[table] if c.lower() not in available]
     if missing:
         raise InputError(f"{table} must contain column(s) {', '.join(missing)} (even if values are blank)")
-    fields = [f for f in declared.fields if f.name.lower() in available]
-    df = _reader(spark, fmt).schema(T.StructType(fields)).load(path)
-    if table != "placement_map":
-        df = spread(spark, df)
-    return RawTable(table, df, frozenset(f.name for f in fields))
+    day = next((spec.date_column for spec in FEEDS.values() if spec.table == table), None)
+    undeclared_day = source.fields[:1] if day and day.lower() not in available else []
+    kept = [f for f in source.fields if f.name.lower() in declared or f in undeclared_day]
+    wanted = [declared.get(f.name.lower(), f) for f in kept]
+    if fmt == "csv":
+        lines = spark.read.option("header", True).option("enforceSchema", False).schema(source).csv(path)
+    else:
+        typed = T.StructType([T.StructField(f.name, w.dataType) for f, w in zip(kept, wanted)])
+        lines = spark.read.format(fmt).schema(typed).load(path)
+    df = lines.select(*(F.col(f"`{f.name}`").try_cast(w.dataType).alias(w.name) for f, w in zip(kept, wanted)))
+    return RawTable(table, df, frozenset(w.name for w in wanted if w.name.lower() in declared))
 
 
 def read_bundle(

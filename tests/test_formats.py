@@ -3,8 +3,13 @@
 import os
 import tempfile
 
+import pytest
+
+from crosstally.config import FEEDS
 from crosstally.plans.inputs import load_inputs
 from crosstally.plans.reconcile import reconcile
+from crosstally.sources.conform import conform_feed
+from crosstally.sources.tables import read_table
 
 
 def test_csv_bundle_matches_parquet(spark, sf_small):
@@ -15,3 +20,30 @@ def test_csv_bundle_matches_parquet(spark, sf_small):
     from_csv = reconcile(spark, load_inputs(spark, folder, fmt="csv")).summary
     from_parquet = reconcile(spark, load_inputs(spark, sf_small)).summary
     assert sorted(map(tuple, from_csv.collect())) == sorted(map(tuple, from_parquet.collect()))
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json", "parquet"])
+def test_columns_are_found_by_name(spark, fmt):
+    # Made-up lines: the counters before the ID, a column of its own, and the day first under another name.
+    lines = spark.createDataFrame(
+        [("2026-07-01", 5, "note, 1", 2, 77), ("2026-07-02", None, None, 3, 78)],
+        "Day string, ads_clicks long, remark string, ads_imps long, ADS_ID long",
+    )
+    path = os.path.join(tempfile.mkdtemp(prefix="crosstally-columns-"), "ads")
+    if fmt == "json":  # whose columns are in order of name
+        lines = lines.withColumnRenamed("Day", "1_day")
+    lines.coalesce(1).write.format(fmt).option("header", True).save(path)
+    rows = conform_feed(read_table(spark, path, "ads_report", fmt), FEEDS["ads"]).orderBy("ads_id").collect()
+    assert [(str(r.date), r.ads_id, r.ads_imps, r.ads_clicks, r.ads_invalid_imps) for r in rows] == [
+        ("2026-07-01", "77", 2.0, 5.0, 0.0),
+        ("2026-07-02", "78", 3.0, 0.0, 0.0),
+    ]
+
+
+def test_a_rare_json_counter_is_read(spark):
+    folder = tempfile.mkdtemp(prefix="crosstally-json-")
+    with open(os.path.join(folder, "part.json"), "w") as f:  # made-up lines; the last one alone has clicks
+        f.writelines('{"report_date": "2026-07-01", "ads_id": 1}\n' for _ in range(500))
+        f.write('{"report_date": "2026-07-01", "ads_id": 1, "ads_clicks": 18}\n')
+    feed = conform_feed(read_table(spark, folder, "ads_report", "json"), FEEDS["ads"])
+    assert feed.groupBy().sum("ads_clicks").first()[0] == 18

@@ -47,3 +47,15 @@ def test_stop_after_staging_replays_the_staged_content(spark):
     assert table.apply("load-2", must_not_recompute)
     assert current(table) == [("a", 7.0, "2026-07-01")]
     assert not table.apply("load-2", must_not_recompute)
+
+
+def test_a_stopped_load_is_finished_before_the_next_one(spark):
+    table = StoredTable(spark, tempfile.mkdtemp(prefix="stored-"), SCHEMA, "day")
+    table.apply("load 1", lambda cur: rows(spark, [("a", 1.0, "2026-07-01")]))
+    staged = f"{table.root}/staged/load=2/attempt=stopped"
+    sinks.write_table(rows(spark, [("a", 1.0, "2026-07-01"), ("b", 2.0, "2026-07-01")]).select(*SCHEMA.fieldNames()), staged)
+    table._record("load 2", "staged", staged)
+    update = rows(spark, [("c", 3.0, "2026-07-01")])
+    assert table.apply("load 3 at 00:00:00", lambda cur: replace_rows(cur, update, ["k", "day"], "day"))
+    assert not table.apply("load 2", lambda cur: update)
+    assert current(table) == [("a", 1.0, "2026-07-01"), ("b", 2.0, "2026-07-01"), ("c", 3.0, "2026-07-01")]
