@@ -167,9 +167,5 @@ GROUP_KINDS = ("ads", "rm", "creative")
 # Text formats accepted for a report day besides a leading ISO yyyy-MM-dd.
 DEFAULT_DATE_FORMATS: tuple[str, ...] = ("M/d/yyyy",)
 
-# A count written as text is a number only when it matches this pattern;
-# anything else (junk, NaN, inf, thousands separators) counts as 0.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-
 # Lines loaded more than this many days after the start of their day are late.
 LATENESS_DAYS = 2

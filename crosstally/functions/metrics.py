@@ -18,7 +18,7 @@ _NUMBER_CHARS = "0123456789+-.eE \t\n\r\f\v"
 def _plain_number(text: Column) -> Column:
     """The value of text that is a plain number, else NULL.
 
-    Equivalent to requiring ``NUMBER_PATTERN`` before the cast: the cast alone
+    A sign, digits, a fraction and an exponent make a plain number. The cast alone
     also accepts ``NaN``, ``Infinity``, hexadecimal and a trailing ``d``/``f``,
     which all need a character outside ``_NUMBER_CHARS``. A character-set test
     is much cheaper per value than a regular expression.

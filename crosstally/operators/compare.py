@@ -85,8 +85,8 @@ def any_shown_nonzero(optional_present: frozenset[str]) -> Column:
     return F.expr(" OR ".join(f"({_show(m, optional_present)} AND {m} <> 0)" for m in ALL_METRICS))
 
 
-def group_totals(aligned_slices: DataFrame) -> DataFrame:
-    """Per group: dsp and rm summed over all slices, ads counted once.
+def group_totals(aligned_slices: DataFrame, by: tuple[str, ...] = GROUP_ID) -> DataFrame:
+    """Per group, or per ``by``: dsp and rm summed over all slices, ads counted once.
 
     Every slice of an ads group repeats the ads figures, so they are taken from
     the primary slice only: a plain sum over slices would count them once per
@@ -101,8 +101,8 @@ def group_totals(aligned_slices: DataFrame) -> DataFrame:
         )
         for m in ALL_METRICS
     ]
-    totals = aligned_slices.groupBy(*GROUP_ID).agg(*sums, F.expr("sum(ads_lines) > 0 AS ads_present"))
-    return totals.select(*GROUP_ID, *ALL_METRICS, *_gap_columns(rounded=True), "ads_present")
+    totals = aligned_slices.groupBy(*by).agg(*sums, F.expr("sum(ads_lines) > 0 AS ads_present"))
+    return totals.select(*by, *ALL_METRICS, *_gap_columns(rounded=True), "ads_present")
 
 
 def detail_daily_rows(aligned_slices: DataFrame, optional_present: frozenset[str]) -> DataFrame:
@@ -112,7 +112,7 @@ def detail_daily_rows(aligned_slices: DataFrame, optional_present: frozenset[str
         *GROUP_ID,
         F.lit(False).alias("is_total"),
         "date",
-        id_label("creative_ids").alias("creative_ids"),
+        F.col("creative_label").alias("creative_ids"),
         "ads_id",
         "rm_id",
         *masked(optional_present),

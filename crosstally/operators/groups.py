@@ -92,7 +92,7 @@ def expand_slices(groups: DataFrame, mapping: DataFrame, index: DataFrame | None
     group's creatives. ``is_primary`` marks the first slice in rm string order,
     so that ads figures repeated on every slice can be counted once.
 
-    Group-level facts ride along: ``group_creative_ids`` and the three block flags.
+    The group's three block flags ride along.
     """
     idx = index if index is not None else id_index(mapping)
     fans_out = (F.col("group_kind") == "ads") & (F.size("rm_ids") > 0)
@@ -110,7 +110,6 @@ def expand_slices(groups: DataFrame, mapping: DataFrame, index: DataFrame | None
             *GROUP_ID,
             "ads_id",
             F.posexplode("rm_ids").alias("pos", "rm_id"),
-            F.col("creative_ids").alias("group_creative_ids"),
             *flags,
         )
         .join(rm_creatives, "rm_id")
@@ -119,7 +118,6 @@ def expand_slices(groups: DataFrame, mapping: DataFrame, index: DataFrame | None
             "ads_id",
             (F.col("pos") == 0).alias("is_primary"),
             F.col("slice_creative_ids").alias("creative_ids"),
-            "group_creative_ids",
             "show_dsp",
             "show_ads",
             "show_rm",
@@ -131,7 +129,6 @@ def expand_slices(groups: DataFrame, mapping: DataFrame, index: DataFrame | None
         "ads_id",
         F.lit(True).alias("is_primary"),
         "creative_ids",
-        F.col("creative_ids").alias("group_creative_ids"),
         *flags,
     )
     return fanned.unionByName(single)

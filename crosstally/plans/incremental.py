@@ -4,8 +4,8 @@
   takes each new load's sums; existing (ID, day) rows add them, new ones are
   inserted, and only the days the load touches are rewritten.
 * Incremental reconciliation: a new load touches some groups (those with a
-  slice that one of its lines attaches to); only those groups are recomputed
-  and their rows replaced in the stored detail and summary, which are
+  slice that one of its lines attaches to); only those groups are recomputed,
+  from stored daily sums, and their rows replaced in the stored detail and summary, which are
   partitioned by a hash bucket of the group.
 
 Both go through :class:`crosstally.sources.stored.StoredTable`, whose ledger
@@ -22,7 +22,7 @@ from crosstally.config import FEEDS, FeedSpec
 from crosstally.operators import daily as dl
 from crosstally.operators import groups as gr
 from crosstally.operators.align import attached_rows
-from crosstally.plans.reconcile import Inputs, reconcile, report_from_aligned
+from crosstally.plans.reconcile import Inputs, reconcile_daily, report_from_aligned
 from crosstally.plans.runs import DETAIL_SCHEMA, SUMMARY_SCHEMA
 from crosstally.sources import sinks
 from crosstally.sources.stored import StoredTable, touched_partitions
@@ -82,13 +82,8 @@ def _bucketed(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("group_bucket", T.IntegerType())])
 
 
-def touched_groups(inputs: Inputs, increment: Inputs, spark: SparkSession) -> DataFrame:
-    """Groups having a slice that a line of ``increment`` attaches to."""
-    mapping = inputs.mapping
-    index = gr.id_index(mapping)
-    groups = gr.resolve_groups(mapping, rm_enabled=inputs.rm is not None, index=index)
-    slices = gr.expand_slices(groups, mapping, index=index)
-    daily = {n: dl.feed_daily(increment.feed(spark, n), FEEDS[n], with_lineage=True) for n in FEEDS}
+def touched_groups(slices: DataFrame, daily: dict[str, DataFrame]) -> DataFrame:
+    """Groups having a slice that a row of ``daily`` attaches to."""
     return attached_rows(slices, daily["dsp"], daily["ads"], daily["rm"]).select(*gr.GROUP_ID).distinct()
 
 
@@ -101,43 +96,60 @@ def replace_groups(current: DataFrame, recomputed: DataFrame, touched: DataFrame
 
 
 class StoredReport:
-    """The stored detail and summary of a reconciliation, refreshed group by group."""
+    """The stored detail and summary of a reconciliation, refreshed group by group.
+
+    Beside them it keeps each feed's daily sums, so that a refresh reads the lines of
+    its own load only.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.root = root
         self.detail = StoredTable(spark, f"{root}/detail", _bucketed(DETAIL_SCHEMA), "group_bucket")
         self.summary = StoredTable(spark, f"{root}/summary", _bucketed(SUMMARY_SCHEMA), "group_bucket")
 
     def _pending(self, load_id: str) -> bool:
-        return load_id not in self.detail.applied_loads() or load_id not in self.summary.applied_loads()
+        return not (self.detail.is_applied(load_id) and self.summary.is_applied(load_id))
 
-    def _outputs(self, inputs: Inputs, only_groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        """Detail and summary of a reconciliation whose aligned rows are checkpointed
-        once to the shared folder, so the feeds are aggregated once for both."""
-        sinks.ensure_checkpoint_dir(self.spark)
-        plan = reconcile(self.spark, inputs, only_groups=only_groups)
-        aligned = plan.aligned.checkpoint()
-        _, detail, summary = report_from_aligned(plan.groups, plan.slices, aligned, inputs.optional_present)
-        return detail, summary
+    def _add_lines(self, load: Inputs, load_id: str) -> dict[str, DataFrame]:
+        """Merge the load's lines into the daily sums; the sums over all loads so far."""
+        daily = {}
+        for feed, spec in FEEDS.items():
+            upsert_daily(self.spark, f"{self.root}/daily_{feed}", load.feed(self.spark, feed), spec, load_id)
+            daily[feed] = stored_daily(self.spark, f"{self.root}/daily_{feed}", spec)
+        return daily
 
-    def store(self, inputs: Inputs, load_id: str) -> None:
+    def store(self, load: Inputs, load_id: str) -> None:
         """Store a first full run."""
         if not self._pending(load_id):
             return
-        detail, summary = self._outputs(inputs)
+        detail, summary = self._outputs(load, self._add_lines(load, load_id))
         self.detail.apply(load_id, lambda _: with_bucket(detail))
         self.summary.apply(load_id, lambda _: with_bucket(summary))
 
-    def refresh(self, inputs: Inputs, increment: Inputs, load_id: str) -> None:
-        """Recompute the groups ``increment`` touches over all of ``inputs``; replace their rows."""
+    def refresh(self, load: Inputs, load_id: str) -> None:
+        """Add a load's lines, and replace the rows of the groups that they touch."""
         if not self._pending(load_id):
             return
         sinks.ensure_checkpoint_dir(self.spark)
-        touched = touched_groups(inputs, increment, self.spark).checkpoint()
-        detail, summary = self._outputs(inputs, only_groups=touched)
+        daily = self._add_lines(load, load_id)
+        slices = gr.expand_slices(gr.resolve_groups(load.mapping, rm_enabled=load.rm is not None), load.mapping)
+        new = {n: dl.feed_daily(load.feed(self.spark, n), spec, with_lineage=True) for n, spec in FEEDS.items()}
+        touched = touched_groups(slices, new).checkpoint()
+        detail, summary = self._outputs(load, daily, touched)
         self.detail.apply(load_id, lambda cur: replace_groups(cur, with_bucket(detail), touched))
         self.summary.apply(load_id, lambda cur: replace_groups(cur, with_bucket(summary), touched))
 
+    def _outputs(
+        self, load: Inputs, daily: dict[str, DataFrame], only_groups: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Detail and summary from daily sums; their aligned rows are checkpointed once for both."""
+        sinks.ensure_checkpoint_dir(self.spark)
+        plan = reconcile_daily(load.mapping, daily, load.rm is not None, load.optional_present, only_groups)
+        aligned = plan.aligned.checkpoint()
+        _, detail, summary = report_from_aligned(plan.groups, plan.slices, aligned, load.optional_present)
+        return detail, summary
+
     def read_detail(self) -> DataFrame:
         return self.detail.read().drop("group_bucket")
 

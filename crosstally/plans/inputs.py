@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from crosstally.config import FEEDS
+from crosstally.config import DEFAULT_DATE_FORMATS, FEEDS
 from crosstally.plans.reconcile import Inputs
 from crosstally.sources.conform import conform_feed, conform_mapping, optional_present
 from crosstally.sources.tables import RawTable, read_bundle
@@ -12,12 +12,14 @@ from crosstally.sources.tables import RawTable, read_bundle
 ALL_FEED_TABLES = ("dsp_report", "ads_report", "rm_report")
 
 
-def inputs_from_raw(raws: dict[str, RawTable | None]) -> Inputs:
+def inputs_from_raw(
+    raws: dict[str, RawTable | None], date_formats: tuple[str, ...] = DEFAULT_DATE_FORMATS
+) -> Inputs:
     """Conform a bundle of raw tables; a feed that is None stays unsupplied."""
     conformed = {}
     for name, spec in FEEDS.items():
         raw = raws.get(spec.table)
-        conformed[name] = conform_feed(raw, spec) if raw is not None else None
+        conformed[name] = conform_feed(raw, spec, date_formats) if raw is not None else None
     return Inputs(
         mapping=conform_mapping(raws["placement_map"]),
         dsp=conformed["dsp"],

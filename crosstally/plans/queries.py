@@ -26,7 +26,7 @@ from crosstally.operators.order import report_positions
 from crosstally.operators.placement_gap import ads_placement_gaps
 from crosstally.plans import incremental as inc
 from crosstally.plans.inputs import ALL_FEED_TABLES, inputs_from_raw
-from crosstally.plans.reconcile import Report, join_slices, reconcile
+from crosstally.plans.reconcile import Report, join_slices, reconcile, written_report
 from crosstally.plans.runs import run_reconciliation
 from crosstally.sources import sinks
 from crosstally.sources.conform import conform_feed, conform_mapping, dated, quarantine_lines
@@ -59,7 +59,14 @@ def _lines(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, tables_dir: str, feeds=ALL_FEED_TABLES) -> Report:
-    return reconcile(spark, inputs_from_raw(_raws(spark, tables_dir, feeds)))
+    """The reconciliation for reports that use its tables several times; these are written once."""
+    inputs = inputs_from_raw(_raws(spark, tables_dir, feeds))
+    return written_report(spark, inputs, sinks.new_run_folder(spark, "report"))
+
+
+def _aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The aligned slice-days alone, for reports that read them once."""
+    return reconcile(spark, inputs_from_raw(_raws(spark, tables_dir))).aligned
 
 
 def _aligned_full(report: Report) -> DataFrame:
@@ -274,7 +281,7 @@ def reconcile_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per group, written with the run's detail and warnings."""
-    return run_reconciliation(spark, tables_dir).summary_view()
+    return run_reconciliation(spark, tables_dir).summary
 
 
 def ads_group_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,15 +330,15 @@ def write_report_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def slice_date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report(spark, tables_dir).aligned.select(*SLICE_ID, "date")
+    return _aligned(spark, tables_dir).select(*SLICE_ID, "date")
 
 
 def aligned_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report(spark, tables_dir).aligned.select(*SLICE_ID, "date", *ALL_METRICS)
+    return _aligned(spark, tables_dir).select(*SLICE_ID, "date", *ALL_METRICS)
 
 
 def daily_comparisons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cmp.daily_comparisons(_report(spark, tables_dir).aligned)
+    return cmp.daily_comparisons(_aligned(spark, tables_dir))
 
 
 def zero_rows_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,11 +383,9 @@ def fanout_creatives_without_rm(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def feed_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    aligned = _report(spark, tables_dir).aligned
-    feed_days = [
-        F.count_distinct(F.when(F.col(c) > 0, F.col("date"))).alias(c.replace("_lines", "_days")) for c in LINE_COUNTS
-    ]
-    return aligned.groupBy(*GROUP_ID).agg(F.count_distinct("date").alias("spine_days"), *feed_days)
+    days = _aligned(spark, tables_dir).groupBy(*GROUP_ID, "date").agg(*[F.max(c).alias(c) for c in LINE_COUNTS])
+    feed_days = [F.count_if(F.col(c) > 0).alias(c.replace("_lines", "_days")) for c in LINE_COUNTS]
+    return days.groupBy(*GROUP_ID).agg(F.count(F.lit(1)).alias("spine_days"), *feed_days)
 
 
 def missing_feed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -457,7 +462,7 @@ def reconcile_incremental(spark: SparkSession, tables_dir: str, cut: str = inc.S
     stored = inc.StoredReport(spark, sinks.new_run_folder(spark, "reconcile_incremental"))
     stored.store(inputs.loaded(before=cut), f"before-{cut}")
     for _ in range(2):
-        stored.refresh(inputs, inputs.loaded(since=cut), f"since-{cut}")
+        stored.refresh(inputs.loaded(since=cut), f"since-{cut}")
     return stored.read_detail()
 
 
@@ -479,6 +484,8 @@ def ads_to_dsp_ratio_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_gap_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    detail = _report(spark, tables_dir).detail
-    return st.daily_gap_anomalies(detail.where(~F.col("is_total")))
+    """Days on which a group's gap between feeds departs from its usual one."""
+    blocks = ("show_dsp", "show_ads", "show_rm")
+    group_days = cmp.group_totals(_aligned_full(_report(spark, tables_dir)), by=(*GROUP_ID, "date", *blocks))
+    return st.daily_gap_anomalies(sinks.written(group_days, sinks.new_run_folder(spark, "group_days")))
 

@@ -10,22 +10,24 @@
     groups left join totals (unmasked) ---------------------> summary
     crosswalk -> conflicting creatives ---------------------> warnings
 
-Nothing here runs an action; the caller decides what to materialize.
+:func:`reconcile` runs no action; :func:`written_report` writes what several outputs share.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.config import RM_SUMMARY_COLUMNS
+from crosstally.functions import id_label
 from crosstally.operators import align as al
 from crosstally.operators import compare as cmp
 from crosstally.operators import daily as dl
 from crosstally.operators import groups as gr
 from crosstally.operators import mapping as mp
+from crosstally.sources import sinks
 from crosstally.sources.conform import dated, empty_feed
 
 
@@ -96,7 +98,7 @@ def slice_attributes(slices: DataFrame) -> DataFrame:
         *gr.SLICE_ID,
         "ads_id",
         "is_primary",
-        "creative_ids",
+        id_label("creative_ids").alias("creative_label"),
         "show_dsp",
         "show_ads",
         "show_rm",
@@ -110,22 +112,34 @@ def join_slices(aligned: DataFrame, slices: DataFrame) -> DataFrame:
     return aligned.join(attrs, cond).drop(*[f"s_{c}" for c in gr.SLICE_ID])
 
 
-def reconcile(spark: SparkSession, inputs: Inputs, only_groups: DataFrame | None = None) -> Report:
-    """Reconcile every group of the crosswalk against the supplied feeds.
-
-    With ``only_groups`` (rows of ``group_kind, group_key``) the plan covers
-    just those groups: their slices are the only bridges the feeds join.
-    """
+def reconcile(
+    spark: SparkSession, inputs: Inputs, groups: DataFrame | None = None, slices: DataFrame | None = None
+) -> Report:
+    """Reconcile every group of the crosswalk against the supplied feeds."""
     daily = {
         "dsp": dl.dsp_daily(inputs.feed(spark, "dsp"), with_lineage=True),
         "ads": dl.ads_daily(inputs.feed(spark, "ads"), with_lineage=True),
         "rm": dl.rm_daily(inputs.feed(spark, "rm"), with_lineage=True),
     }
     return reconcile_daily(
-        inputs.mapping, daily, inputs.rm is not None, inputs.optional_present, only_groups=only_groups
+        inputs.mapping, daily, inputs.rm is not None, inputs.optional_present, groups=groups, slices=slices
     )
 
 
+def written_report(spark: SparkSession, inputs: Inputs, folder: str) -> Report:
+    """:func:`reconcile` with crosswalk IDs, slices and aligned rows written once under ``folder``.
+
+    The report's tables then share one aggregation of the crosswalk and one scan of each feed.
+    """
+    index = sinks.written(gr.id_index(inputs.mapping), f"{folder}/crosswalk_ids")
+    groups = gr.resolve_groups(inputs.mapping, rm_enabled=inputs.rm is not None, index=index)
+    slices = sinks.written(gr.expand_slices(groups, inputs.mapping, index=index), f"{folder}/slices")
+    plan = reconcile(spark, inputs, groups, slices)
+    aligned = sinks.written(plan.aligned, f"{folder}/aligned")
+    totals, detail, summary = report_from_aligned(groups, slices, aligned, inputs.optional_present)
+    return replace(plan, aligned=aligned, totals=totals, detail=detail, summary=summary)
+
+
 def reconcile_daily(
     mapping: DataFrame,
     daily: dict[str, DataFrame],

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.config import FEEDS, FeedSpec
+from crosstally.config import DEFAULT_DATE_FORMATS, FEEDS, FeedSpec
 from crosstally.functions import coerce_metric, id_text, normalize_id, parse_report_date
 from crosstally.sources.schemas import CONFORMED_SCHEMAS
 from crosstally.sources.tables import RawTable
@@ -47,11 +47,19 @@ def _metric(raw: RawTable, name: str) -> Column:
     return F.lit(0.0)
 
 
-def conform_feed(raw: RawTable, spec: FeedSpec, formats: tuple[str, ...] | None = None) -> DataFrame:
+def _day(raw: RawTable, spec: FeedSpec, formats: tuple[str, ...]) -> Column:
+    return parse_report_date(date_source(raw, spec), date_dtype(raw, spec), formats)
+
+
+def conform_feed(
+    raw: RawTable, spec: FeedSpec, formats: tuple[str, ...] = DEFAULT_DATE_FORMATS, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Every line of a feed with ``date`` (NULL when the day does not parse),
-    normalized key, counters as finite doubles and derived gross totals."""
-    date_kwargs = {} if formats is None else {"formats": formats}
-    date = parse_report_date(date_source(raw, spec), date_dtype(raw, spec), **date_kwargs)
+    normalized key, counters as finite doubles and derived gross totals.
+
+    ``formats`` are the day formats of text exports; ``keep`` names raw columns to carry along.
+    """
+    date = _day(raw, spec, formats)
     key = id_text(F.col(spec.key), raw.dtype(spec.key))
     metrics = {m: _metric(raw, m) for m in spec.metrics}
     derived = [(metrics[a] + metrics[b]).alias(name) for name, (a, b) in spec.derived.items()]
@@ -62,20 +70,23 @@ def conform_feed(raw: RawTable, spec: FeedSpec, formats: tuple[str, ...] | None
         *[c.alias(m) for m, c in metrics.items()],
         *derived,
         loaded.alias("loaded_at"),
+        *keep,
     )
 
 
-def quarantine_lines(raw: RawTable, spec: FeedSpec) -> DataFrame:
-    """Lines whose day is missing or does not parse, with what they would have added."""
-    date = parse_report_date(date_source(raw, spec), date_dtype(raw, spec))
+def quarantine_lines(
+    raw: RawTable, spec: FeedSpec, formats: tuple[str, ...] = DEFAULT_DATE_FORMATS, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """The lines that :func:`conform_feed` finds no day for, with what they would have added."""
     loaded = F.col("loaded_at") if "loaded_at" in raw.present else F.lit(None).cast("timestamp_ntz")
-    return raw.df.where(date.isNull()).select(
+    return raw.df.where(_day(raw, spec, formats).isNull()).select(
         F.lit(spec.name).alias("feed"),
         date_source(raw, spec).cast("string").alias("raw_date"),
         id_text(F.col(spec.key), raw.dtype(spec.key)).alias("id"),
         _metric(raw, spec.impressions).alias("impressions"),
         _metric(raw, spec.clicks).alias("clicks"),
         loaded.alias("loaded_at"),
+        *keep,
     )
 
 

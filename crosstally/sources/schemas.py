@@ -63,11 +63,18 @@ RM_REPORT = T.StructType(
     ]
 )
 
+# The platform's lines by export: a delivery of an export carries its number and time on every line.
+DSP_EXPORTS = T.StructType(
+    [T.StructField("load_id", _L), T.StructField("file_name", _S), T.StructField("delivered_at", _NTZ)]
+    + [f for f in DSP_REPORT.fields if f.name not in ("creative_name", "exchange", "loaded_at")]
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "placement_map": PLACEMENT_MAP,
     "dsp_report": DSP_REPORT,
     "ads_report": ADS_REPORT,
     "rm_report": RM_REPORT,
+    "dsp_exports": DSP_EXPORTS,
 }
 
 # Columns without which a table cannot be used at all.
@@ -76,6 +83,7 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "dsp_report": ("creative_id",),
     "ads_report": ("ads_id",),
     "rm_report": ("rm_id",),
+    "dsp_exports": ("load_id", "delivered_at", "creative_id"),
 }
 
 CONFORMED_DSP = T.StructType(

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from crosstally.sources.tables import hadoop_fs
+from crosstally.sources.tables import CSV_OPTIONS, hadoop_fs
 
 FORMAT = "parquet"
 
@@ -50,6 +50,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = FORMAT) -> str:
     """Write ``df`` to a new table at ``path``; fails if the path already exists."""
     writer = df.write.mode("errorifexists").format(fmt)
+    if fmt == "csv":
+        writer = writer.options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -61,7 +63,13 @@ def read_table_back(spark: SparkSession, path: str, schema: T.StructType, fmt: s
 
     Columns come back in ``schema`` order, whatever the partition layout.
     """
-    return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
+    reader = spark.read.options(**CSV_OPTIONS) if fmt == "csv" else spark.read
+    return reader.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to a new table at ``path`` and read back, so later steps don't compute it again."""
+    return read_table_back(df.sparkSession, write_table(df, path), df.schema)
 
 
 def write_if_any(df: DataFrame, path: str, fmt: str = FORMAT) -> bool:

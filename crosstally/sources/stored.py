@@ -94,6 +94,9 @@ class StoredTable:
     def applied_loads(self) -> list[str]:
         return [r.load_id for r in self.ledger().where(F.col("state") == "applied").select("load_id").distinct().collect()]
 
+    def is_applied(self, load_id: str) -> bool:
+        return not self.ledger().where((F.col("load_id") == load_id) & (F.col("state") == "applied")).isEmpty()
+
     def apply(self, load_id: str, new_partitions: Callable[[DataFrame], DataFrame]) -> bool:
         """Apply one load; False when the ledger shows it was applied already.
 
@@ -106,7 +109,7 @@ class StoredTable:
             self._replace_partitions(other, staged)
         if any(other == load_id for other, _ in unfinished):
             return True
-        if not self.ledger().where((F.col("load_id") == load_id) & (F.col("state") == "applied")).isEmpty():
+        if self.is_applied(load_id):
             return False
         name = re.sub(r"[^\w.-]", "_", load_id)  # not every file system takes colons
         staged = f"{self.root}/staged/load={name}/attempt={uuid.uuid4().hex[:12]}"

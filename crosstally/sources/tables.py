@@ -19,6 +19,16 @@ from crosstally.sources.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
 _EXTENSIONS = {"parquet": ".parquet", "csv": ".csv", "json": ".json", "orc": ".orc"}
 
 
+#: Text tables have a header; a quoted value may hold quotes, line breaks and outer spaces.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 class InputError(ValueError):
     """A required table or column is missing from the input."""
 
@@ -62,7 +72,7 @@ def source_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.Str
     JSON lines name their own columns, so all of them are read.
     """
     reader = spark.read.format(fmt)
-    return (reader.option("header", True) if fmt == "csv" else reader).load(path).schema
+    return (reader.options(**CSV_OPTIONS) if fmt == "csv" else reader).load(path).schema
 
 
 def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> RawTable:
@@ -85,7 +95,7 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     kept = [f for f in source.fields if f.name.lower() in declared or f in undeclared_day]
     wanted = [declared.get(f.name.lower(), f) for f in kept]
     if fmt == "csv":
-        lines = spark.read.option("header", True).option("enforceSchema", False).schema(source).csv(path)
+        lines = spark.read.options(**CSV_OPTIONS, enforceSchema=False).schema(source).csv(path)
     else:
         typed = T.StructType([T.StructField(f.name, w.dataType) for f, w in zip(kept, wanted)])
         lines = spark.read.format(fmt).schema(typed).load(path)

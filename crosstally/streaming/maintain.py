@@ -31,14 +31,14 @@ from crosstally.operators.audits import DAY_MICROS, delay_micros, is_late, mappi
 from crosstally.plans.incremental import StoredReport, daily_schema, replace_groups, with_bucket
 from crosstally.plans.reconcile import reconcile_daily, report_from_aligned
 from crosstally.sources import sinks
-from crosstally.sources.conform import conform_feed
+from crosstally.sources.conform import conform_feed, quarantine_lines
 from crosstally.sources.schemas import RAW_SCHEMAS
 from crosstally.sources.stored import StoredTable, replace_rows
 from crosstally.sources.tables import RawTable
 
 
-def read_feed_stream(spark: SparkSession, landing: str, spec: FeedSpec, files_per_batch: int = 1) -> DataFrame:
-    """Conformed lines of a feed, read as a stream from its landing folder in landing order."""
+def read_raw_stream(spark: SparkSession, landing: str, spec: FeedSpec, files_per_batch: int = 1) -> RawTable:
+    """A feed's lines as exported, read as a stream from its landing folder in landing order."""
     schema = RAW_SCHEMAS[spec.table]
     raw = (
         spark.readStream.schema(schema)
@@ -46,7 +46,30 @@ def read_feed_stream(spark: SparkSession, landing: str, spec: FeedSpec, files_pe
         .option("latestFirst", False)
         .parquet(landing)
     )
-    return conform_feed(RawTable(spec.table, raw, frozenset(schema.fieldNames())), spec)
+    return RawTable(spec.table, raw, frozenset(schema.fieldNames()))
+
+
+def read_feed_stream(spark: SparkSession, landing: str, spec: FeedSpec) -> DataFrame:
+    """Conformed lines of a feed, read as a stream from its landing folder in landing order."""
+    return conform_feed(read_raw_stream(spark, landing, spec), spec)
+
+
+def stream_quarantine(spark: SparkSession, landing: str, feed: str, table: str, checkpoint: str) -> StreamingQuery:
+    """Add every undated line of ``feed`` to its quarantine at ``table``, once each.
+
+    The file sink records the files of every finished batch beside them, so readers never
+    see those of a batch that stopped halfway.
+    """
+    spec = FEEDS[feed]
+    return (
+        quarantine_lines(read_raw_stream(spark, landing, spec), spec)
+        .writeStream.format("parquet")
+        .option("path", table)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .queryName(f"{feed}_quarantine")
+        .start()
+    )
 
 
 def _run(agg: DataFrame, checkpoint: str, handle, name: str) -> StreamingQuery:
