@@ -7,9 +7,13 @@
    register with their probability Jaccard similarity.
 2. *Bands.* Documents that agree in all registers of a band are candidates. In a small bucket all are
    paired; a larger one is put in an order in which documents that agree in the next band stand side by
-   side, each meets its neighbours there, and the first of each such run the bucket's first document. So pairs grow with the documents, not with
-   the square of a bucket, and groups of thousands stay connected.
+   side, each meets its neighbours there, and the first of each such run the bucket's first document.
+   That links most of a large group with few pairs.
 3. *Verification.* A pair is linked if the Jaccard similarity of its sets of runs is high enough.
+4. *The rest of large buckets.* Where the links leave a large bucket in several groups, every document
+   is compared with those of the other groups, each pair of blocks in a task of its own that returns
+   only the links that join groups. Pairs within a group are left out, as they can't change it. So the
+   groups are those that comparing all pairs of every bucket gives.
 
 Documents with the same runs are one class and are compared once.
 """
@@ -19,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,12 +36,14 @@ MIN_SIMILARITY = 0.8
 #: At 0.8, a pair misses all bands once in ten million times.
 BANDS = 32
 BAND_REGISTERS = 4
-#: Documents of a bucket in which all are paired, and neighbours that each one meets in a larger one.
+#: Documents of a bucket in which all are paired at once, and neighbours that each one first meets in a larger one.
 SMALL_BUCKET = 12
 NEIGHBOURS = 3
 #: Documents of a bucket that are put in order together.
 PART_ROWS = 5_000
 BLOCK_BYTES = 2_000_000
+#: Documents of a block, of which a task compares two; their runs take about ``BLOCK_BYTES`` at most.
+BLOCK_ROWS = 2_000
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
@@ -142,12 +149,17 @@ def signatures(docs: DataFrame) -> DataFrame:
     return known.mapInArrow(sign, "doc_id long, content long, more long, bands array<long>, runs binary")
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs (u, v) of classes (node, bands) to verify, each once."""
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """The members of every bucket that several classes (node, bands) share, with its size and first class."""
     following = F.element_at("bands", (F.pmod(F.col("band") + 1, F.lit(BANDS)) + 1).cast("int"))
     members = classes.select("node", "bands", F.posexplode("bands").alias("band", "key")).select("band", "key", "node", following.alias("next"))
     buckets = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("hub")).where("size > 1")
-    shared = members.join(buckets, ["band", "key"]).withColumn("part", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / PART_ROWS)))
+    return members.join(buckets, ["band", "key"])
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (u, v) of the members of shared buckets to verify first, each once."""
+    shared = members.withColumn("part", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / PART_ROWS)))
     in_order = Window.partitionBy("band", "key", "part").orderBy("next", F.xxhash64("node"))
     neighbours = F.slice(F.reverse("before"), 1, NEIGHBOURS)
     met = (
@@ -174,6 +186,51 @@ def _similar(batches: Iterator[pa.RecordBatch], min_similarity: float) -> Iterat
         yield batch.select(["u", "v"]).filter(pa.array(close, pa.bool_()))
 
 
+def join_blocks(rows: pd.DataFrame, min_similarity: float) -> pd.DataFrame:
+    """Links (u, v) that join the groups of one bucket's pair of blocks."""
+    rows = rows.sort_values(["block", "node"], ignore_index=True)
+    names, group = np.unique(rows["cluster_id"].to_numpy(), return_inverse=True)
+    runs = [np.frombuffer(x, dtype="<u4") for x in rows["runs"]]
+    sizes, runs = np.array([len(x) for x in runs]), [np.unique(x) for x in runs]
+    start = np.r_[0, np.cumsum([len(x) for x in runs])]
+    different, run = np.unique(np.concatenate(runs), return_inverse=True)
+    held = np.zeros(len(different), dtype=np.int32)
+    n, second = len(rows), int((rows["block"] == rows["first"]).sum())
+    links = []
+    # Of two documents in different groups, one at least is outside the largest group.
+    for i in np.flatnonzero(group != np.bincount(group).argmax()).tolist():
+        a, b = (0, n) if second == n else (second, n) if i < second else (0, second)
+        if (group[a:b] == group[i]).all():
+            continue
+        own = run[start[i] : start[i + 1]]
+        held[own] = 1
+        common = np.add.reduceat(held[run[start[a] : start[b]]], start[a:b] - start[a])
+        held[own] = 0
+        near = common >= min_similarity * (sizes[i] + sizes[a:b] - common)
+        for other in set(group[a:b][near].tolist()) - {int(group[i])}:
+            links.append((names[group[i]], names[other]))
+            group[group == other] = group[i]
+    return pd.DataFrame(links, columns=["u", "v"], dtype="int64")
+
+
+def missing_links(members: DataFrame, groups: DataFrame, runs: DataFrame, min_similarity: float) -> DataFrame:
+    """Links (u, v) between the ``groups`` (node, cluster_id) that large buckets still hold apart."""
+    bucket = ["band", "key"]
+    grouped = members.where(F.col("size") > SMALL_BUCKET).select(*bucket, "node").join(groups, "node")
+    size = runs.select(F.col("doc_id").alias("node"), F.octet_length("runs").alias("bytes"))
+    apart = grouped.groupBy(*bucket).agg(F.min("cluster_id").alias("least"), F.max("cluster_id").alias("most")).where("least < most").select(*bucket)
+    open_ = through_shared_folder(grouped.join(apart, bucket).join(size, "node"), "near_dedup/apart")
+    parts = open_.groupBy(*bucket).agg(F.ceil(F.greatest(F.sum("bytes") / BLOCK_BYTES, F.count(F.lit(1)) / BLOCK_ROWS)).alias("parts"))
+    blocks_ = (
+        open_.join(parts, bucket)
+        .join(runs.withColumnRenamed("doc_id", "node"), "node")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("parts")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .select(*bucket, F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "node", "cluster_id", "runs")
+    )
+    return blocks_.groupBy(*bucket, "first", "second").applyInPandas(lambda rows: join_blocks(rows, min_similarity), "u long, v long")
+
+
 def group_near_copies(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The near-duplicate group of every document: doc_id, class_id, group_id, kept.
 
@@ -187,16 +244,21 @@ def group_near_copies(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -
     content = ["content", "more"]
     named = signed.groupBy(*content).agg(F.min("doc_id").alias("node"))
     classes = signed.select("doc_id", *content, "bands").join(named, content)
-    pairs = through_shared_folder(
-        candidate_pairs(classes.where("doc_id = node").dropDuplicates(["node", *content]).select("node", "bands")), "near_dedup/pairs"
+    members = through_shared_folder(
+        shared_buckets(classes.where("doc_id = node").dropDuplicates(["node", *content]).select("node", "bands")), "near_dedup/buckets"
     )
+    pairs = through_shared_folder(candidate_pairs(members), "near_dedup/pairs")
     compared = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
     runs = through_shared_folder(signed.select("doc_id", "runs").join(compared, "doc_id").dropDuplicates(["doc_id"]), "near_dedup/runs")
     of = lambda side: runs.select(F.col("doc_id").alias(side), F.col("runs").alias(f"{side}_runs"))
     links = (
         pairs.join(of("u"), "u").join(of("v"), "v").select("u", "v", "u_runs", "v_runs").mapInArrow(lambda b: _similar(b, min_similarity), "u long, v long")
     )
-    groups = connected_components(pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node"))), links)
+    near = through_shared_folder(connected_components(compared.withColumnRenamed("doc_id", "node"), links), "near_dedup/groups")
+    joined = connected_components(near.select(F.col("cluster_id").alias("node")), missing_links(members, near, runs, min_similarity))
+    groups = near.join(joined.select(F.col("node").alias("cluster_id"), F.col("cluster_id").alias("whole")), "cluster_id").select(
+        "node", F.col("whole").alias("cluster_id")
+    )
     of_document = (
         classes.select("doc_id", "node")
         .join(groups, "node", "left")

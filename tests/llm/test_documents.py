@@ -2,15 +2,18 @@
 
 import hashlib
 import os
+import random
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from crosstally.llm.exact_dedup import mark_exact_copies
 from crosstally.llm.line_dedup import drop_shared_lines, without_shared_lines
 from crosstally.llm.mixing import take_mix
-from crosstally.llm.near_dedup import group_near_copies
+from crosstally.llm.near_dedup import group_near_copies, join_blocks
 from crosstally.llm.pieces import MODEL_FILE, encode_documents
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, content string, slot int"
@@ -58,6 +61,26 @@ def test_near_copies_are_grouped_and_others_left_alone(docs):
     assert groups == {i: {2: 1, 3: 1, 13: 1, 15: 14}.get(i, i) for i in _texts()}
 
 
+def test_copies_that_resemble_only_a_late_original_stay_one_group(spark):
+    original, rng = _words(2, 300), random.Random(3)
+    rows = [(1000, " ".join(original)), (1001, " ".join(_words(3, 300)))]
+    for i in range(400):  # each differs from the original in five words of its own
+        copy = original.copy()
+        for place in rng.sample(range(5, 295, 6), 5):
+            copy[place] = f"edit{i}"
+        rows.append((i, " ".join(copy)))
+    groups = {r.doc_id: r.group_id for r in group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert groups == {i: 1001 if i == 1001 else 0 for i, _ in rows}
+
+
+@pytest.mark.parametrize("first, second", [(0, 0), (0, 1)])
+def test_blocks_return_only_the_links_that_join_groups(first, second):
+    runs = [np.arange(a, a + 10, dtype="<u4").tobytes() for a in (0, 0, 1, 50, 50, 90)]
+    block = [0, second, 0, second, 0, second]
+    rows = pd.DataFrame({"first": first, "second": second, "block": block, "node": range(6), "cluster_id": [0, 0, 2, 3, 4, 5], "runs": runs})
+    assert {frozenset(x) for x in join_blocks(rows, 0.8).itertuples(index=False)} == {frozenset((0, 2)), frozenset((3, 4))}
+
+
 def test_shared_lines_stay_only_in_the_last_document(docs):
     found = {r.doc_id: (r.text, r.n_dropped) for r in without_shared_lines(docs, ["doc_id"]).collect()}
     changed = {7: ("first", 1), 8: ("second\n\n", 1)}
