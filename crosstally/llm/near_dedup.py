@@ -1,6 +1,7 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and verification.
 
-1. *Signature.* A document's five-word runs are its elements, weighted by how often they occur.
+1. *Signature.* A document's five-word runs are its elements. Repeats raise an element's weight only
+   slightly, so that documents whose sets of runs are alike agree even if one repeats a run often.
    Each element arrives again and again as a Poisson process with its weight as the rate, every
    arrival hits a random register, and a register keeps the element that hits it first. An element
    stops once its next arrival is later than all registers' first ones. Two documents agree in a
@@ -33,6 +34,8 @@ from crosstally.operators.clusters import connected_components
 
 RUN_WORDS = 5
 MIN_SIMILARITY = 0.8
+#: What an element's weight of 1 gains with the logarithm of its count: at 1,000 repeats it is 1.7.
+REPEAT_WEIGHT = 0.1
 #: At 0.8, a pair misses all bands once in ten million times.
 BANDS = 32
 BAND_REGISTERS = 4
@@ -122,16 +125,17 @@ def signatures(docs: DataFrame) -> DataFrame:
             order = np.lexsort((run, row))
             row, run = row[order], run[order]
             new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (run[1:] != run[:-1])])
-            weight = np.diff(np.r_[new, len(row)]).astype(np.float64)
+            count = np.diff(np.r_[new, len(row)]).astype(np.uint64)
             row, run = row[new], run[new]
             full, row = np.unique(row, return_inverse=True)
             first = np.searchsorted(row, np.arange(len(full)))
+            weight = 1 + REPEAT_WEIGHT * np.log(count)
             hit = prob_minhash(row, run, weight, len(full), BANDS * BAND_REGISTERS).reshape(-1, BAND_REGISTERS)
             band = np.zeros(len(hit), dtype=np.uint64)
             for k in range(BAND_REGISTERS):
                 band = _mixed(band * _STEP + hit[:, k])
-            content = np.add.reduceat(_mixed(run + weight.astype(np.uint64) * _STEP), first)
-            more = np.add.reduceat(_mixed(run ^ (weight.astype(np.uint64) * _U(0xD6E8FEB86659FD93))), first)
+            content = np.add.reduceat(_mixed(run + count * _STEP), first)
+            more = np.add.reduceat(_mixed(run ^ (count * _U(0xD6E8FEB86659FD93))), first)
             short = (run >> _U(32)).astype("<u4").tobytes()
             cuts = (np.r_[first, len(run)] * 4).tolist()
             yield pa.RecordBatch.from_arrays(

@@ -73,6 +73,15 @@ def test_copies_that_resemble_only_a_late_original_stay_one_group(spark):
     assert groups == {i: 1001 if i == 1001 else 0 for i, _ in rows}
 
 
+def test_near_copies_with_a_long_repeated_filler_are_grouped(spark):
+    rows = []
+    for i in range(0, 40, 2):
+        text = " ".join(_words(i + 10, 500))
+        rows += [(i, text), (i + 1, text + " -" * 1500)]
+    groups = {r.doc_id: r.group_id for r in group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert groups == {i: i - i % 2 for i, _ in rows}
+
+
 @pytest.mark.parametrize("first, second", [(0, 0), (0, 1)])
 def test_blocks_return_only_the_links_that_join_groups(first, second):
     runs = [np.arange(a, a + 10, dtype="<u4").tobytes() for a in (0, 0, 1, 50, 50, 90)]
