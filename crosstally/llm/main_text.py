@@ -80,6 +80,8 @@ def parse_page(source: str) -> Page:
         if not match[2]:
             continue
         closing, tag = bool(match[1]), match[2].lower()
+        if tag == "svg" and match[3].endswith("/"):
+            continue  # empty; the other hidden elements can't close themselves
         if tag in HIDDEN and not closing:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(source, at)
             at = end.end() if end else len(source)

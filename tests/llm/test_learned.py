@@ -26,6 +26,12 @@ def test_main_text_of_odd_pages(spark):
     assert [r.text for r in found] == ["A & B One two. Three", "", "", "plain text"]
 
 
+def test_text_after_a_self_closed_icon_is_kept():
+    for end in ("", "<svg><title>x</title></svg>"):
+        page = parse_page(f'<body><svg class="icon"/><article><p>One <svg/>two.</p></article>{end}</body>')
+        assert [text for _, text in page.pieces] == ["One two."]
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(5)
     bad = ["grobal", "snurk", "vleem"]  # made-up insults
