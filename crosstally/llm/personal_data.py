@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card and phone numbers have exact patterns, and what
 these match always counts. Passwords, keys and tokens have none. For those, every
-long value in a text is a candidate on which regex, gazetteer and context labelers
+long value in a text, and any value after a secret's name, is a candidate on which regex, gazetteer and context labelers
 vote for, against, or not at all. Expectation maximisation estimates how reliable each
 labeler is from the votes on all candidates of the corpus, and a logistic regression
 over the candidates' traits learns the outcome and decides every span.
@@ -39,6 +39,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SECRET_NAMES = frozenset("password passwd pwd passphrase secret token apikey api_key access_key auth authorization bearer credential credentials private_key key pin".split())
 PLAIN_NAMES = frozenset("id name href src class style width height color url version date time page ref utm_source lang title type".split())
 _VALUE = re.compile(r"(?:(?<![\w-])([A-Za-z][\w-]{0,30})[ \t]{0,3}([=:])[ \t]{0,3}[\"']?)?(?<![\w+/@.-])([\w+/-]{12,}+)(?![@.]\w)")
+_SHORT_VALUE = re.compile(r"([=:])[ \t]{0,3}[\"']?([\w+/-]{1,11}+)(?![\w+/-]|[@.]\w)")
+_NAME_BEFORE = re.compile(r"(?<![\w-])([A-Za-z][\w-]{0,30})[ \t]{0,3}\Z")
 BLOCK_BYTES = 8_000_000
 
 
@@ -74,6 +76,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def _values(text: str) -> Iterator[tuple[str | None, str | None, int, int]]:
+    """Name, sign, start and end of every long value, and of the short ones after a secret's name."""
+    for match in _VALUE.finditer(text):
+        yield match[1], match[2], match.start(3), match.end(3)
+    for match in _SHORT_VALUE.finditer(text):
+        name = _NAME_BEFORE.search(text[max(0, match.start() - 35) : match.start()])
+        if name and name[1].lower() in SECRET_NAMES:
+            yield name[1], match[1], match.start(2), match.end(2)
+
+
 def candidates(text: str) -> list[tuple[int, int, tuple[int, ...]]]:
     """Start, end and traits of every value that may be a secret.
 
@@ -82,10 +94,10 @@ def candidates(text: str) -> list[tuple[int, int, tuple[int, ...]]]:
     and word-like runs of letters. The others are the value's length and shape.
     """
     found = []
-    for match in _VALUE.finditer(text):
-        name, sign, value = match[1], match[2], match[3]
+    for name, sign, start, end in _values(text):
+        value = text[start:end]
         n_digits = sum(c in "0123456789" for c in value)
-        if n_digits == len(value):
+        if n_digits == len(value) and (name or "").lower() not in SECRET_NAMES:
             continue  # a number, which the exact patterns judge
         letters = re.findall(r"[^\W\d_]+", value)
         variety = len(set(value)) / min(len(value), 16)
@@ -97,7 +109,7 @@ def candidates(text: str) -> list[tuple[int, int, tuple[int, ...]]]:
             1 if variety >= 0.6 else -1 if variety < 0.4 else 0,
             -1 if max(map(len, letters), default=0) >= 10 else 1,
         )
-        found.append((match.start(3), match.end(3), (*votes, min(len(value) // 12, 3), min(len(letters), 2))))
+        found.append((start, end, (*votes, min(len(value) // 12, 3), min(len(letters), 2))))
     return found
 
 

@@ -7,7 +7,7 @@ import numpy as np
 from crosstally.llm.embedding_dedup import link_near_vectors
 from crosstally.llm.labelled_pages import labelled_pages
 from crosstally.llm.main_text import MAIN, PageModel, extract_main_text, parse_page
-from crosstally.llm.personal_data import find_personal_data
+from crosstally.llm.personal_data import candidates, find_personal_data
 from crosstally.llm.preferences import format_preferences
 from crosstally.llm.toxicity import fit_toxicity
 
@@ -60,6 +60,11 @@ def test_personal_data_patterns_and_secrets(spark):
     assert found[101].spans == found[102].spans == []
 
 
+def test_short_values_are_candidates_after_a_secrets_name():
+    text = "password=hunter2, pin: 4821 and PIN = '123456789012' but width=40, 123456789012 or note: short"  # made up
+    assert sorted(text[s:e] for s, e, _ in candidates(text)) == ["123456789012", "4821", "hunter2"]
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((40, 16))
