@@ -13,10 +13,13 @@ from crosstally.llm.line_dedup import without_shared_lines
 from crosstally.llm.main_text import extract_main_text
 from crosstally.llm.mixing import take_mix
 from crosstally.llm.near_dedup import group_near_copies
+from crosstally.llm.packing import VOCABULARY_FILE, pack_pieces, token_pieces
 from crosstally.llm.personal_data import PATTERN_KINDS, find_personal_data
 from crosstally.llm.pieces import MODEL_FILE, encode_documents
+from crosstally.llm.repeats import periodic_runs
 from crosstally.llm.shared import corpus_table
 from crosstally.llm.toxicity import ToxicityModel, fit_toxicity
+from crosstally.llm.whitening import whiten
 
 #: One of so many documents is held out from learning, by the checksum of its ID.
 HELD_OUT_SHARE = 5
@@ -93,3 +96,35 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near-duplicates and whether it is the one that stays."""
     return group_near_copies(corpus_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all runs and of the text without repeats."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.shorter")).alias("period"),
+        F.floor(F.expr("longest.length * 1000 div -longest.shorter")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of a document goes when all are packed into as few token sequences as possible.
+
+    ``tokenizer_dir`` holds the vocabulary; the environment's ``TOKENIZER_DIR`` if not given.
+    """
+    vocabulary_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    pieces = token_pieces(corpus_table(spark, tables_dir, "documents"), vocabulary_file)
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's whitened coordinates on the components of greatest variance."""
+    return whiten(corpus_table(spark, tables_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
