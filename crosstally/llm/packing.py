@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 BLOCK_BYTES = 8_000_000
-#: Words whose IDs a task remembers; beyond that it starts anew.
+#: Words whose IDs a worker remembers; beyond that it starts anew.
 KNOWN_WORDS = 1_000_000
 #: How the vocabulary cuts lower-cased ASCII words, and how its special tokens begin.
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
@@ -87,6 +88,12 @@ class WordIds:
         return [self.known[word] for word in words]
 
 
+@lru_cache(maxsize=1)
+def word_ids(vocabulary_file: str) -> WordIds:
+    """The vocabulary's :class:`WordIds`, which a worker keeps from task to task."""
+    return WordIds(vocabulary_file)
+
+
 def text_ids(words: WordIds, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The token IDs of all ``texts``, each followed by ``end_id``, and the number of each text's.
 
@@ -112,7 +119,7 @@ def token_pieces(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(vocabulary_file)
+        words = word_ids(vocabulary_file)
         for block in blocks(batches, "text", BLOCK_BYTES):
             ids, sizes = text_ids(words, block["text"], end_id)
             pieces = -(-sizes // sequence_tokens)
