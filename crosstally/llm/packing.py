@@ -32,9 +32,9 @@ from crosstally.llm.shared import blocks, through_shared_folder
 VOCABULARY_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 #: Words whose IDs a worker remembers; beyond that it starts anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 #: How the vocabulary cuts lower-cased ASCII words, and how its special tokens begin.
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 _SPECIAL = "<|"
