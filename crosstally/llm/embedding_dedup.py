@@ -118,11 +118,12 @@ def link_near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> Dat
     and not NULL and their cosine is at least ``min_cosine``. ``component_id`` is the smallest
     ``vec_id`` that links reach, and only that vector is ``kept``. A vector that is NULL, empty or
     zero, or holds NULL or non-finite components, has no links and is kept, as are vectors without
-    a label. Vectors of different lengths aren't compared.
+    a label or a ``vec_id``. Vectors of different lengths aren't compared.
     """
     values = F.transform("embedding", lambda x: x.cast("double"))
     sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
-    usable = vectors.where(F.col("label").isNotNull() & F.col("embedding").isNotNull()).where(sound).select("vec_id", "label", values.alias("vector"))
+    comparable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & sound
+    usable = vectors.where(comparable).select("vec_id", "label", values.alias("vector"))
     different = through_shared_folder(
         usable.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), "embeddings/different"
     )
@@ -150,10 +151,10 @@ def link_near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> Dat
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("cluster_id", "node").alias("component_id"),
     )
-    alone = vectors.where(~F.coalesce(sound & F.col("label").isNotNull(), F.lit(False))).select(
+    alone = vectors.where(~F.coalesce(comparable, F.lit(False))).select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
     )
-    return members.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return members.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def _in_leaves(different: DataFrame) -> DataFrame:

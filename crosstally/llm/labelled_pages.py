@@ -86,9 +86,20 @@ def _main(rng: random.Random) -> str:
     return _named(rng, MAIN_NAMES, rng.choice(("article", "article", "main", "div", "div", "section")), "main", heading + "".join(parts))
 
 
+def _table_layout(rng: random.Random, before: list[str], main: str, after: list[str]) -> str:
+    """The parts of a page as the cells of a table: one below the other, or the last ones beside the main part."""
+    cell = lambda part, label: f'<td data-label="{label}">{part}</td>'
+    plain = lambda: "".join(f'<a href="/">{_words(rng, 1, 2)}</a> ' for _ in range(rng.randint(2, 7)))
+    others = [cell(part if rng.random() < 0.5 else plain(), "other") for part in before + after] or [cell(plain(), "other")]
+    cut = rng.randint(0, len(others))
+    beside = others.pop(cut - 1) if cut and rng.random() < 0.5 else ""
+    rows = [*others[:cut], beside + cell(main, "frame" if rng.random() < 0.5 else "main"), *others[cut:]]
+    return '<table data-label="frame">' + "".join(f'<tr data-label="frame">{row}</tr>' for row in rows) + "</table>"
+
+
 def labelled_pages(count: int = PAGES, seed: int = 7) -> Iterator[str]:
     """``count`` pages whose block elements carry ``data-label``: main, other or frame."""
-    rng = random.Random(seed)
+    rng, tables = random.Random(seed), random.Random(f"{seed} tables")
     for _ in range(count):
         before = [_other(rng) for _ in range(rng.randint(0, 4))]
         after = [_other(rng) for _ in range(rng.randint(0, 4))]
@@ -96,4 +107,7 @@ def labelled_pages(count: int = PAGES, seed: int = 7) -> Iterator[str]:
         for _ in range(rng.choice((0, 0, 1, 2))):
             beside = _other(rng) if rng.random() < 0.5 else ""
             main = _named(rng, "wrapper container page row layout site inner main".split(), "div", "frame", main + beside)
-        yield f'<html><body data-label="frame">{"".join(before)}{main}{"".join(after)}</body></html>'
+        body = "".join(before) + main + "".join(after)
+        if tables.random() < 0.15:
+            body = _table_layout(tables, before, main, after)
+        yield f'<html><body data-label="frame">{body}</body></html>'

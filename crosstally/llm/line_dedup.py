@@ -37,6 +37,8 @@ SHARD_LINES = 20_000
 #: Copies of each shard, among which its probes are spread.
 SPREAD = 8
 BLOCK_BYTES = 8_000_000
+#: Stands for a missing ``doc_id``, the smallest of all; pandas would turn a column with NULL into floats.
+NO_ID = -(2**63)
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -116,7 +118,7 @@ def build_shards(lines: DataFrame, min_docs: int = MIN_DOCS, shard_lines: int =
     """The arrays of each shard of repeated lines, and the number of shards."""
     repeated = through_shared_folder(
         lines.groupBy("place", "mark")
-        .agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("keeper"))
+        .agg(F.count(F.lit(1)).alias("n_docs"), F.coalesce(F.max("doc_id"), F.lit(NO_ID)).alias("keeper"))
         .where(F.col("n_docs") >= min_docs),
         "line_dedup/repeated",
     )
@@ -130,9 +132,7 @@ def build_shards(lines: DataFrame, min_docs: int = MIN_DOCS, shard_lines: int =
             places = part["place"].to_numpy(np.int64)
             index = PerfectHash.of(places)
             order = np.argsort(index.numbers(places))
-            keeper = part["keeper"].to_numpy(dtype=np.float64, na_value=np.nan)
-            kept = np.where(np.isnan(keeper), np.iinfo(np.int64).min, part["keeper"].fillna(0).astype(np.int64))
-            arrays = (part["mark"].to_numpy(np.int64), kept, np.minimum(part["n_docs"], 2**32 - 1).astype(np.uint32).to_numpy())
+            arrays = (part["mark"].to_numpy(np.int64), part["keeper"].to_numpy(np.int64), np.minimum(part["n_docs"], 2**32 - 1).astype(np.uint32).to_numpy())
             out.append([int(part["shard"].iloc[0]), np.array(index.widths, dtype=np.int64).tobytes(), np.packbits(index.taken).tobytes(), *(a[order].tobytes() for a in arrays)])
         return pd.DataFrame(out, columns=["shard", "widths", "taken", "marks", "keepers", "counts"])
 
@@ -176,7 +176,7 @@ def dropped_lines(lines: DataFrame, shards: DataFrame, n_shards: int) -> DataFra
                     held[at].append((PerfectHash(widths, taken), *(np.frombuffer(arrays[a], dtype=np.int64) for a in ("marks", "keepers"))))
                 part = part.filter(pc.invert(is_index)).select(["place", "mark", "doc_id"])
                 place, mark = part["place"].to_numpy(), part["mark"].to_numpy()
-                ids = pc.fill_null(part["doc_id"], np.iinfo(np.int64).min).to_numpy()
+                ids = pc.fill_null(part["doc_id"], NO_ID).to_numpy()
                 lost = np.zeros(len(part), dtype=bool)
                 for index, marks, keepers in held[at]:
                     number = index.numbers(place)

@@ -16,7 +16,8 @@
    only the links that join groups. Pairs within a group are left out, as they can't change it. So the
    groups are those that comparing all pairs of every bucket gives.
 
-Documents with the same runs are one class and are compared once.
+Documents with the same runs are one class and are compared once. Classes are told apart by the number of
+one of their rows, so that a document's ID may come with several texts.
 """
 
 from __future__ import annotations
@@ -36,9 +37,9 @@ RUN_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: What an element's weight of 1 gains with the logarithm of its count: at 1,000 repeats it is 1.7.
 REPEAT_WEIGHT = 0.1
-#: At 0.8, a pair misses all bands once in ten million times.
-BANDS = 32
-BAND_REGISTERS = 4
+#: At 0.8, a pair misses all bands once in 14,000 times.
+BANDS = 24
+BAND_REGISTERS = 5
 #: Documents of a bucket in which all are paired at once, and neighbours that each one first meets in a larger one.
 SMALL_BUCKET = 12
 NEIGHBOURS = 3
@@ -131,7 +132,7 @@ def signatures(docs: DataFrame) -> DataFrame:
             first = np.searchsorted(row, np.arange(len(full)))
             weight = 1 + REPEAT_WEIGHT * np.log(count)
             hit = prob_minhash(row, run, weight, len(full), BANDS * BAND_REGISTERS).reshape(-1, BAND_REGISTERS)
-            band = np.zeros(len(hit), dtype=np.uint64)
+            band = np.tile(np.arange(BANDS, dtype=np.uint64), len(full))
             for k in range(BAND_REGISTERS):
                 band = _mixed(band * _STEP + hit[:, k])
             content = np.add.reduceat(_mixed(run + count * _STEP), first)
@@ -156,15 +157,15 @@ def signatures(docs: DataFrame) -> DataFrame:
 def shared_buckets(classes: DataFrame) -> DataFrame:
     """The members of every bucket that several classes (node, bands) share, with its size and first class."""
     following = F.element_at("bands", (F.pmod(F.col("band") + 1, F.lit(BANDS)) + 1).cast("int"))
-    members = classes.select("node", "bands", F.posexplode("bands").alias("band", "key")).select("band", "key", "node", following.alias("next"))
-    buckets = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("hub")).where("size > 1")
-    return members.join(buckets, ["band", "key"])
+    members = classes.select("node", "bands", F.posexplode("bands").alias("band", "key")).select("key", "node", following.alias("next"))
+    buckets = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("hub")).where("size > 1")
+    return members.join(buckets, "key")
 
 
 def candidate_pairs(members: DataFrame) -> DataFrame:
     """Pairs (u, v) of the members of shared buckets to verify first, each once."""
     shared = members.withColumn("part", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / PART_ROWS)))
-    in_order = Window.partitionBy("band", "key", "part").orderBy("next", F.xxhash64("node"))
+    in_order = Window.partitionBy("key", "part").orderBy("next", F.xxhash64("node"))
     neighbours = F.slice(F.reverse("before"), 1, NEIGHBOURS)
     met = (
         F.when(F.col("size") <= SMALL_BUCKET, F.col("before"))
@@ -219,20 +220,19 @@ def join_blocks(rows: pd.DataFrame, min_similarity: float) -> pd.DataFrame:
 
 def missing_links(members: DataFrame, groups: DataFrame, runs: DataFrame, min_similarity: float) -> DataFrame:
     """Links (u, v) between the ``groups`` (node, cluster_id) that large buckets still hold apart."""
-    bucket = ["band", "key"]
-    grouped = members.where(F.col("size") > SMALL_BUCKET).select(*bucket, "node").join(groups, "node")
-    size = runs.select(F.col("doc_id").alias("node"), F.octet_length("runs").alias("bytes"))
-    apart = grouped.groupBy(*bucket).agg(F.min("cluster_id").alias("least"), F.max("cluster_id").alias("most")).where("least < most").select(*bucket)
-    open_ = through_shared_folder(grouped.join(apart, bucket).join(size, "node"), "near_dedup/apart")
-    parts = open_.groupBy(*bucket).agg(F.ceil(F.greatest(F.sum("bytes") / BLOCK_BYTES, F.count(F.lit(1)) / BLOCK_ROWS)).alias("parts"))
+    grouped = members.where(F.col("size") > SMALL_BUCKET).select("key", "node").join(groups, "node")
+    size = runs.select("node", F.octet_length("runs").alias("bytes"))
+    apart = grouped.groupBy("key").agg(F.min("cluster_id").alias("least"), F.max("cluster_id").alias("most")).where("least < most").select("key")
+    open_ = through_shared_folder(grouped.join(apart, "key").join(size, "node"), "near_dedup/apart")
+    parts = open_.groupBy("key").agg(F.ceil(F.greatest(F.sum("bytes") / BLOCK_BYTES, F.count(F.lit(1)) / BLOCK_ROWS)).alias("parts"))
     blocks_ = (
-        open_.join(parts, bucket)
-        .join(runs.withColumnRenamed("doc_id", "node"), "node")
+        open_.join(parts, "key")
+        .join(runs, "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select(*bucket, F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "node", "cluster_id", "runs")
+        .select("key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "node", "cluster_id", "runs")
     )
-    return blocks_.groupBy(*bucket, "first", "second").applyInPandas(lambda rows: join_blocks(rows, min_similarity), "u long, v long")
+    return blocks_.groupBy("key", "first", "second").applyInPandas(lambda rows: join_blocks(rows, min_similarity), "u long, v long")
 
 
 def group_near_copies(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -241,33 +241,40 @@ def group_near_copies(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -
     Documents with the same five-word runs share ``class_id``, and those that links of at least
     ``min_similarity`` connect share ``group_id``; each is the smallest ``doc_id`` of its members,
     and the document with that ID is ``kept``. NULL texts and texts without words are like no other
-    and are kept. Rows that repeat a ``doc_id`` count as one document; their texts are all compared.
+    and are kept. Rows that repeat a ``doc_id`` count as one document, which all their texts connect.
     Rows without a ``doc_id`` come back alone.
     """
-    signed = through_shared_folder(signatures(docs), "near_dedup/signatures")
     content = ["content", "more"]
-    named = signed.groupBy(*content).agg(F.min("doc_id").alias("node"))
-    classes = signed.select("doc_id", *content, "bands").join(named, content)
-    members = through_shared_folder(
-        shared_buckets(classes.where("doc_id = node").dropDuplicates(["node", *content]).select("node", "bands")), "near_dedup/buckets"
+    signed = through_shared_folder(signatures(docs).withColumn("row", F.monotonically_increasing_id()), "near_dedup/signatures")
+    classes = through_shared_folder(
+        signed.groupBy(*content).agg(F.min("row").alias("node"), F.first("bands").alias("bands")), "near_dedup/classes"
     )
+    members = through_shared_folder(shared_buckets(classes), "near_dedup/buckets")
     pairs = through_shared_folder(candidate_pairs(members), "near_dedup/pairs")
-    compared = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    runs = through_shared_folder(signed.select("doc_id", "runs").join(compared, "doc_id").dropDuplicates(["doc_id"]), "near_dedup/runs")
-    of = lambda side: runs.select(F.col("doc_id").alias(side), F.col("runs").alias(f"{side}_runs"))
+    # Written first, so that Spark knows its size when it picks the join: the runs of all documents only move if it is large.
+    compared = through_shared_folder(pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct(), "near_dedup/compared")
+    runs = through_shared_folder(signed.select(F.col("row").alias("node"), "runs").join(compared, "node"), "near_dedup/runs")
+    of = lambda side: runs.select(F.col("node").alias(side), F.col("runs").alias(f"{side}_runs"))
     links = (
         pairs.join(of("u"), "u").join(of("v"), "v").select("u", "v", "u_runs", "v_runs").mapInArrow(lambda b: _similar(b, min_similarity), "u long, v long")
     )
-    near = through_shared_folder(connected_components(compared.withColumnRenamed("doc_id", "node"), links), "near_dedup/groups")
-    joined = connected_components(near.select(F.col("cluster_id").alias("node")), missing_links(members, near, runs, min_similarity))
-    groups = near.join(joined.select(F.col("node").alias("cluster_id"), F.col("cluster_id").alias("whole")), "cluster_id").select(
-        "node", F.col("whole").alias("cluster_id")
+    near = through_shared_folder(connected_components(compared, links), "near_dedup/groups")
+
+    named = signed.select("doc_id", *content).join(classes.select(*content, "node"), content).join(near, "node", "left")
+    texts = through_shared_folder(named.select("doc_id", "node", F.coalesce("cluster_id", "node").alias("near")), "near_dedup/texts")
+    several = texts.groupBy("doc_id").agg(F.min("near").alias("v"), F.max("near").alias("u")).where("v < u").select("doc_id", "v")
+    same_document = texts.join(several, "doc_id").where("near != v").select(F.col("near").alias("u"), "v")
+    edges = through_shared_folder(missing_links(members, near, runs, min_similarity).unionByName(same_document), "near_dedup/joined")
+    joined = connected_components(edges.select(F.explode(F.array("u", "v")).alias("node")), edges)
+    grouped = texts.join(joined.select(F.col("node").alias("near"), "cluster_id"), "near", "left").select(
+        "doc_id", "node", F.coalesce("cluster_id", "near").alias("group")
     )
+    least = lambda of: grouped.groupBy(of).agg(F.min("doc_id").alias(f"{of}_id"))
     of_document = (
-        classes.select("doc_id", "node")
-        .join(groups, "node", "left")
+        grouped.join(least("node"), "node")
+        .join(least("group"), "group")
         .groupBy("doc_id")
-        .agg(F.min("node").alias("class_id"), F.min(F.coalesce("cluster_id", "node")).alias("group_id"))
+        .agg(F.min("node_id").alias("class_id"), F.min("group_id").alias("group_id"))
     )
     found = docs.select(F.col("doc_id").cast("long")).join(of_document, "doc_id", "left")
     return found.select(

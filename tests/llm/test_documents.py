@@ -82,6 +82,14 @@ def test_near_copies_with_a_long_repeated_filler_are_grouped(spark):
     assert groups == {i: i - i % 2 for i, _ in rows}
 
 
+def test_a_document_with_two_texts_connects_their_near_copies(spark):
+    a, b = _words(20, 100), _words(21, 100)
+    edited = lambda words: " ".join([*words[:50], "edit", *words[51:]])
+    rows = [(1, " ".join(a)), (1, " ".join(b)), (5, edited(a)), (3, edited(b)), (4, " ".join(_words(22, 100)))]
+    found = {r.doc_id: (r.group_id, r.kept) for r in group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (1, True), 5: (1, False), 3: (1, False), 4: (4, True)}
+
+
 @pytest.mark.parametrize("first, second", [(0, 0), (0, 1)])
 def test_blocks_return_only_the_links_that_join_groups(first, second):
     runs = [np.arange(a, a + 10, dtype="<u4").tobytes() for a in (0, 0, 1, 50, 50, 90)]
@@ -96,6 +104,14 @@ def test_shared_lines_stay_only_in_the_last_document(docs):
     assert found == {i: changed.get(i, (t, 0)) for i, t in _texts().items()}
 
 
+def test_shared_lines_of_large_and_missing_ids(spark):
+    big, other = 2**53, "Another line that several documents share."
+    rows = [(big + i, f"{SHARED}\n{i}") for i in range(1, 4)] + [(None, f"{other}\n{i}") for i in range(3)]
+    found = without_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect()
+    kept = {(big + 1, "1"), (big + 2, "2"), (big + 3, f"{SHARED}\n3")}
+    assert {(r.doc_id, r.text) for r in found} == kept | {(None, f"{other}\n{i}") for i in range(3)}
+
+
 def test_mix_comes_near_its_targets_and_repeats_itself(spark, docs):
     many = spark.createDataFrame([(i, "w " * (i % 7 + 1), "abcd"[i * i % 4] if i % 9 else None, 0, "", 0) for i in range(600)], SCHEMA)
     rows = take_mix(many).collect()

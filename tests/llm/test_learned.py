@@ -32,6 +32,18 @@ def test_text_after_a_self_closed_icon_is_kept():
         assert [text for _, text in page.pieces] == ["One two."]
 
 
+def test_quotes_inside_plain_attribute_values_open_nothing():
+    page = parse_page("<body><p title=it's>One.</p><p>Two.</p><p title='a > b' id = \"x>y\">That's three.</p></body>")
+    assert [text for _, text in page.pieces] == ["One.", "Two.", "That's three."]
+
+
+def test_menus_of_table_layouts_are_left_out(spark):
+    story = "".join(f"<p>This is sentence {i} of a story, which goes on for a while, as stories do.</p>" for i in range(6))
+    page = f'<table><tr><td><a href="/">Home</a> <a href="/about">About</a></td></tr><tr><td>{story}</td></tr></table>'
+    (found,) = extract_main_text(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")).collect()
+    assert found.text.startswith("This is sentence 0") and found.text.endswith("as stories do.")
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(5)
     bad = ["grobal", "snurk", "vleem"]  # made-up insults
@@ -80,6 +92,13 @@ def test_near_vectors_match_brute_force(spark):
         assert all(found[i].component_id == found[j].component_id <= i for j in near)
 
 
+def test_near_vectors_with_large_and_missing_ids(spark):
+    big = 2**53
+    rows = [(big + i, 1, [1.0, i / 100]) for i in range(1, 4)] + [(None, 1, [1.0, 0.0])]
+    found = link_near_vectors(spark.createDataFrame(rows, "vec_id long, label int, embedding array<float>")).collect()
+    assert {tuple(r) for r in found} == {(big + i, 2, big + 1, i == 1) for i in range(1, 4)} | {(None, 0, None, True)}
+
+
 def test_preferences_share_their_prompt_and_mask_all_but_replies(spark):
     schema = "pair_id long, turn long, role string, text string"
     chosen = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello <|end|>"), (1, 2, "user", "Bye"), (2, 0, None, None)]  # made-up chat
