@@ -79,9 +79,9 @@ def metric_coercion_audit(raws: dict[str, RawTable | None]) -> DataFrame:
             stats.append(
                 F.struct(
                     F.lit(m).alias("column_name"),
-                    F.sum(F.when(state == "missing", 1).otherwise(0)).cast("bigint").alias("n_missing"),
-                    F.sum(F.when(state == "unusable", 1).otherwise(0)).cast("bigint").alias("n_unusable"),
-                    F.sum(F.when(value < 0, 1).otherwise(0)).cast("bigint").alias("n_negative"),
+                    F.count_if(state == "missing").alias("n_missing"),
+                    F.count_if(state == "unusable").alias("n_unusable"),
+                    F.count_if(value < 0).alias("n_negative"),
                     F.coalesce(F.sum(value), F.lit(0.0)).alias("coerced_sum"),
                 )
             )
