@@ -13,13 +13,18 @@ ALL_FEED_TABLES = ("dsp_report", "ads_report", "rm_report")
 
 
 def inputs_from_raw(
-    raws: dict[str, RawTable | None], date_formats: tuple[str, ...] = DEFAULT_DATE_FORMATS
+    raws: dict[str, RawTable | None],
+    date_formats: tuple[str, ...] = DEFAULT_DATE_FORMATS,
+    keep: dict[str, tuple[str, ...]] | None = None,
 ) -> Inputs:
-    """Conform a bundle of raw tables; a feed that is None stays unsupplied."""
+    """Conform a bundle of raw tables; a feed that is None stays unsupplied.
+
+    ``keep`` names raw columns that a feed's lines carry along.
+    """
     conformed = {}
     for name, spec in FEEDS.items():
         raw = raws.get(spec.table)
-        conformed[name] = conform_feed(raw, spec, date_formats) if raw is not None else None
+        conformed[name] = conform_feed(raw, spec, date_formats, keep=(keep or {}).get(name, ())) if raw is not None else None
     return Inputs(
         mapping=conform_mapping(raws["placement_map"]),
         dsp=conformed["dsp"],
@@ -34,6 +39,7 @@ def load_inputs(
     folder: str,
     feeds: tuple[str, ...] = ALL_FEED_TABLES,
     fmt: str = "parquet",
+    keep: dict[str, tuple[str, ...]] | None = None,
 ) -> Inputs:
     """Read the crosswalk and the feeds listed in ``feeds`` from ``folder``, conformed."""
-    return inputs_from_raw(read_bundle(spark, folder, feeds, fmt))
+    return inputs_from_raw(read_bundle(spark, folder, feeds, fmt), keep=keep)

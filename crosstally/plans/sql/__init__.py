@@ -141,6 +141,9 @@ _BODIES = {
     ),
 }
 
+# Queries whose reference has a file of its own, named like the query.
+_FILES = ("feed_day_shift", "volume_subtotals")
+
 # Queries whose reference runs without the rich-media feed.
 _WITHOUT_RM = {"reconcile_without_rm_feed": "reconcile_detail"}
 
@@ -149,7 +152,9 @@ def reference_sql(name: str) -> str:
     """The reference SQL of query ``name`` (see :data:`REFERENCE_QUERIES`)."""
     if name in _WITHOUT_RM:
         return _prelude(rm_enabled=False) + _BODIES[_WITHOUT_RM[name]]()
+    if name in _FILES:
+        return _prelude(rm_enabled=True) + ",\n" + _text(f"{name}.sql")
     return _prelude(rm_enabled=True) + _BODIES[name]()
 
 
-REFERENCE_QUERIES = tuple(_BODIES) + tuple(_WITHOUT_RM)
+REFERENCE_QUERIES = tuple(_BODIES) + tuple(_WITHOUT_RM) + _FILES

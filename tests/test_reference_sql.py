@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from crosstally.plans import causes
 from crosstally.plans import queries as q
 from crosstally.plans.sql import REFERENCE_QUERIES, reference_sql
 from tests.frames import diff, duck_connection, duck_rows, spark_rows
@@ -17,5 +18,6 @@ def folder(request, data_root):
 @pytest.mark.parametrize("name", REFERENCE_QUERIES)
 def test_matches_reference(spark, folder, name):
     expected = duck_rows(duck_connection(folder), reference_sql(name))
-    actual = spark_rows(getattr(q, name)(spark, folder), expected[1])
+    query = getattr(q, name, None) or getattr(causes, name)
+    actual = spark_rows(query(spark, folder), expected[1])
     assert diff(actual, expected) == ""
