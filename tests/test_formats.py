@@ -9,7 +9,8 @@ from crosstally.config import FEEDS
 from crosstally.plans.inputs import load_inputs
 from crosstally.plans.reconcile import reconcile
 from crosstally.sources.conform import conform_feed
-from crosstally.sources.tables import read_table
+from crosstally.sources.headers import Export, read_export, read_exports
+from crosstally.sources.tables import InputError, read_table
 
 
 def test_csv_bundle_matches_parquet(spark, sf_small):
@@ -47,3 +48,40 @@ def test_a_rare_json_counter_is_read(spark):
         f.write('{"report_date": "2026-07-01", "ads_id": 1, "ads_clicks": 18}\n')
     feed = conform_feed(read_table(spark, folder, "ads_report", "json"), FEEDS["ads"])
     assert feed.groupBy().sum("ads_clicks").first()[0] == 18
+
+
+PLATFORM = {"Date": "report_date", "Ad ID": "ads_id", "Clicks": "ads_clicks", "Views": "ads_imps"}
+
+
+@pytest.mark.parametrize("fmt, one_line_rows", [("csv", False), ("csv", True), ("json", False), ("parquet", False)])
+def test_exports_with_their_own_headers_feed_one_table(spark, fmt, one_line_rows):
+    folder = tempfile.mkdtemp(prefix="crosstally-headers-")
+    write = lambda rows, schema, name: spark.createDataFrame(rows, schema).coalesce(1).write.format(fmt).option("header", True).save(f"{folder}/{name}")
+    # Made-up lines: the second server has other headers, no clicks, and a header in another case.
+    write([("3/7/2026", 7, 5, "x"), (None, 8, 1, "y")], "`Date` string, `Ad ID` long, `Clicks` long, `Site` string", "first")
+    write([(9, 7, "2026-07-03", 4)], "`imps served` long, `Placement` long, `Day` string, `clicks` long", "second")
+    write([("c", "r", "7")], "`Creative` string, `RM` string, `Ad` string", "crosswalk")
+    other = {"Day": "report_date", "Placement": "ads_id", "imps served": "ads_imps", "Clicks": "ads_clicks"}
+    tables = read_exports(
+        spark,
+        [
+            Export("placement_map", f"{folder}/crosswalk", {"Creative": "creative_id", "RM": "rm_id", "Ad": "ads_id"}, fmt, one_line_rows),
+            Export("ads_report", f"{folder}/first", PLATFORM, fmt, one_line_rows),
+            Export("ads_report", f"{folder}/second", other, fmt, one_line_rows),
+        ],
+    )
+    assert tables["dsp_report"] is None
+    lines = conform_feed(tables["ads_report"], FEEDS["ads"], formats=("d/M/yyyy",)).collect()
+    assert {(str(r.date), r.ads_id, r.ads_imps, r.ads_clicks) for r in lines} == {
+        ("2026-07-03", "7", 0.0, 5.0), ("None", "8", 0.0, 1.0), ("2026-07-03", "7", 9.0, 0.0),
+    }
+
+
+def test_exports_without_a_required_column_fail(spark):
+    path = f"{tempfile.mkdtemp(prefix='crosstally-headers-')}/ads"
+    spark.createDataFrame([("2026-07-01", 7)], "`Date` string, `ad id` long").write.option("header", True).csv(path)
+    for columns in (PLATFORM, {"ad id": "placement"}):
+        with pytest.raises(InputError):
+            read_export(spark, Export("ads_report", path, columns))
+    with pytest.raises(InputError):
+        read_exports(spark, [Export("ads_report", path, {"ad id": "ads_id"})])
