@@ -16,6 +16,7 @@ from crosstally.operators import daily as dl
 from crosstally.operators import groups as gr
 from crosstally.operators.apportion import apportion
 from crosstally.operators.compare import group_totals
+from crosstally.operators.outages import overlapping_outages, silent_periods
 from crosstally.operators.placement_gap import ads_placement_gaps
 from crosstally.operators.series import day_shifts, level_shifts, similar_series
 from crosstally.operators.sketches import daily_summaries, estimate, in_period
@@ -66,6 +67,15 @@ def gap_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return level_shifts(gaps, GROUP, "gap")
 
 
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silent periods of each feed per slice, with those of other feeds that they overlap.
+
+    A campaign that was paused is silent in all feeds, lost data in one.
+    """
+    aligned = reconcile(spark, load_inputs(spark, tables_dir)).aligned
+    return overlapping_outages(sinks.written(silent_periods(aligned), sinks.new_run_folder(spark, "feed_outages")))
+
+
 def apportioned_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each group's platform volume, and its share when volume that several groups count is split.
 

@@ -142,7 +142,7 @@ _BODIES = {
 }
 
 # Queries whose reference has a file of its own, named like the query.
-_FILES = ("feed_day_shift", "volume_subtotals")
+_FILES = ("feed_day_shift", "feed_outages", "volume_subtotals")
 
 # Queries whose reference runs without the rich-media feed.
 _WITHOUT_RM = {"reconcile_without_rm_feed": "reconcile_detail"}

@@ -7,9 +7,12 @@ import os
 import numpy as np
 import pytest
 
+from crosstally.config import FEEDS
 from crosstally.operators.series import MIN_LEVEL, cheapest_levels, day_shifts
-from crosstally.plans import causes
+from crosstally.plans import causes, exports
 from crosstally.plans import queries as q
+from crosstally.sources.conform import conform_feed
+from crosstally.sources.tables import read_table
 
 
 def _day(n: int) -> dt.date:
@@ -108,3 +111,25 @@ def test_ids_of_weeks_are_estimated_within_five_percent(spark, folder):
         exact = len(ids), len(ids & before), len(ids - before), len(before - ids)
         near = 0.05 * len(ids | before)
         assert all(abs(a - b) <= near for a, b in zip((row.active_ids, row.kept_ids, row.new_ids, row.gone_ids), exact))
+
+
+def test_figures_as_known_at_every_moment(spark, folder):
+    raw = read_table(spark, os.path.join(folder, "dsp_exports.parquet"), "dsp_exports")
+    deliveries, known = {}, {}
+    for r in conform_feed(raw, FEEDS["dsp"], keep=("load_id", "delivered_at")).collect():
+        days = deliveries.setdefault(r.delivered_at, {}).setdefault(r.load_id, {})
+        if r.date and r.creative_id:
+            days[r.date] = days.get(r.date, 0) + r.dsp_requested
+    expected, last = {}, {}
+    for moment in sorted(deliveries):
+        touched = set()
+        for load, days in deliveries[moment].items():
+            touched |= set(days) | set(known.get(load, {}))
+            known[load] = days
+        for day in touched:
+            values = [days[day] for days in known.values() if day in days]
+            expected[day, moment] = (sum(values), len(values), sum(values) - last[day] if day in last else None)
+            last[day] = sum(values)
+    found = {(r.date, r.known_at): (r.dsp_requested, r.n_exports, r.requested_change) for r in exports.figures_as_known(spark, folder).collect()}
+    assert set(found) == set(expected)
+    assert all(found[k] == pytest.approx(expected[k]) for k in expected)
