@@ -2,9 +2,10 @@
 
 Every source gets a target number of words. A source whose target exceeds its
 size gives whole copies of all its documents first; the rest of its target is
-sampled. For that, each document draws a random number from its ID, and
-documents are taken in the order of their random odds divided by their inclusion
-odds until the source's remaining words are used up (Rosen's Pareto order
+sampled. For that, each document gets a chance of inclusion that grows with its
+size, since short texts are more often fragments, and draws a random number from
+its ID. Documents are taken in the order of their random odds divided by their
+inclusion odds until the source's remaining words are used up (Rosen's Pareto order
 sampling, with the sample size counted in words). The gap that whole documents
 leave is closed by the one unused document whose size comes nearest to it.
 
@@ -27,6 +28,8 @@ MIX_SHARE = 1.5
 MAX_COPIES = 2
 #: Documents that a range of ranks holds on average.
 RANGE_ROWS = 5_000
+#: Chances of inclusion stay this far from 0 and 1.
+CERTAIN = 1e-9
 
 
 def word_count(text: Column) -> Column:
@@ -133,14 +136,20 @@ def _ranked(sized: DataFrame, weights: tuple[float, ...], share: float, max_copi
         .withColumn("inclusion", inclusion)
         .withColumn("ranges", F.ceil(F.col("n_docs") / RANGE_ROWS))
     )
-    odds = F.col("draw") / (1 - F.col("draw"))
+    # From 0 to twice the source's share, which a document of average size has.
+    own = F.col("inclusion") * 2 * F.col("size") / (F.col("size") + F.col("source_size") / F.col("n_docs"))
+    own = F.greatest(F.least(own, F.lit(1 - CERTAIN)), F.lit(CERTAIN))
+    odds = lambda chance: chance / (1 - chance)
+    sampled = F.col("inclusion") > 0
+    # Ranks against the source's own odds are spread over 0 to 1, so equal steps hold similar numbers of documents.
+    spread = F.col("rank") * odds(F.col("inclusion"))
     return (
         sized.alias("d")
         .join(plan.alias("e"), _same("source"))
-        .select("d.*", "source_size", "target", "copies", "rest", "inclusion", "ranges")
-        .withColumn("rank", F.when(F.col("inclusion") > 0, odds / (F.col("inclusion") / (1 - F.col("inclusion")))))
-        # Within a source ranks rise with the draw, so equal steps of the draw hold equally many documents.
-        .withColumn("range", F.least(F.floor(F.col("draw") * F.col("ranges")), F.col("ranges") - 1))
+        .select("d.*", "source_size", "n_docs", "target", "copies", "rest", "inclusion", "ranges")
+        .withColumn("rank", F.when(sampled, odds(F.col("draw")) / odds(own)))
+        .withColumn("range", F.when(sampled, F.least(F.floor(spread / (1 + spread) * F.col("ranges")), F.col("ranges") - 1)))
+        .drop("n_docs")
     )
 
 

@@ -14,8 +14,10 @@ combination, at most ``3**6 * 12``, before anything reaches the driver.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -190,7 +192,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
             for text in block["text"].to_pylist():
                 spans = pattern_spans(text) if text else []
                 secrets = [(s, 4, e) for s, e, traits in candidates(text or "") if classifier.accepts(traits)]
-                free = [x for x in secrets if not any(s < x[2] and x[0] < e for s, _, e in spans)]
+                starts, ends = [s for s, _, _ in spans], [0, *accumulate((e for _, _, e in spans), max)]
+                free = [x for x in secrets if ends[bisect_left(starts, x[2])] <= x[0]]  # no span before its end goes beyond its start
                 exact.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in spans])
                 every.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(spans + free)])
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

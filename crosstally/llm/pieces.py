@@ -28,8 +28,6 @@ from crosstally.llm.shared import blocks
 MARK = "▁"
 #: File of the vocabulary in a folder of tokenizers.
 MODEL_FILE = "piece_bpe_32k.model"
-#: A word is checked with the library in one of so many batches that hold it.
-CHECKED_SHARE = 8
 #: Code points below this are letters whose pairs are kept in one table.
 LETTERS = 400
 #: Symbols of a run above which it is merged by itself.
@@ -221,16 +219,15 @@ class PieceCoder:
         return pc.binary_join(spelled, b"").cast(pa.string())
 
 
-    def encode_and_decode(self, texts: pa.Array, turn: int) -> tuple[pa.Array, pa.Array, pa.Array]:
+    def encode_and_decode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
         """Number of IDs, the IDs as decimals joined by a space, and the decoded text of each text.
 
-        ``turn`` says which share of the words is checked with the library this time.
+        Every different word is checked with the library.
         """
         places, first = self.words(texts)
         words = places.dictionary
         ids = self.word_ids(words)
-        due = pa.array(np.arange(turn % CHECKED_SHARE, len(words), CHECKED_SHARE))
-        self.check(words.take(due), ids.take(due))
+        self.check(words, ids)
         written = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.decimals.take(ids.values)), " ")
         counts = np.r_[0, np.cumsum(np.diff(ids.offsets.to_numpy())[places.indices.to_numpy()])]
 
@@ -261,8 +258,8 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(model)
-        for turn, block in enumerate(blocks(batches, "text", BLOCK_BYTES)):
-            n_tokens, ids, decoded = coder.encode_and_decode(block["text"], turn)
+        for block in blocks(batches, "text", BLOCK_BYTES):
+            n_tokens, ids, decoded = coder.encode_and_decode(block["text"])
             yield pa.RecordBatch.from_arrays([block["doc_id"], n_tokens, ids, decoded], ["doc_id", "n_tokens", "ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(

@@ -125,6 +125,14 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark, docs):
     assert {r.doc_id for r in take_mix(docs).collect()} == set(_texts())
 
 
+def test_mix_weighs_sources_and_prefers_longer_documents(spark):
+    rows = [(i, "w " * (1 if i % 2 else 9), f"s{i % 4 // 2}", 0, "", 0) for i in range(4000)]
+    found = take_mix(spark.createDataFrame(rows, SCHEMA), share=0.7).collect()
+    assert {r.source: r.target for r in found} == pytest.approx({"s0": 10000, "s1": 4000})
+    taken = lambda size: sum(r.copies for r in found if r.source == "s1" and r.size == size) / 1000
+    assert 0.05 < 2 * taken(1) < taken(9) < 0.6
+
+
 def test_piece_ids_equal_the_library(docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     library = SentencePieceProcessor(model_file=model)

@@ -1,13 +1,14 @@
 """Operators with learned parts: held-out accuracy and exact cases, on made-up inputs."""
 
 import random
+import time
 
 import numpy as np
 
 from crosstally.llm.embedding_dedup import link_near_vectors
 from crosstally.llm.labelled_pages import labelled_pages
 from crosstally.llm.main_text import MAIN, PageModel, extract_main_text, parse_page
-from crosstally.llm.personal_data import candidates, find_personal_data
+from crosstally.llm.personal_data import SpanClassifier, candidates, find_personal_data
 from crosstally.llm.preferences import format_preferences
 from crosstally.llm.toxicity import fit_toxicity
 
@@ -72,6 +73,13 @@ def test_personal_data_patterns_and_secrets(spark):
     assert found[101].spans == found[102].spans == []
 
 
+def test_a_long_text_full_of_addresses_takes_seconds(spark):
+    text = " ".join(f"user{i}@mail.example key=0f9e8d7c6b5a4938{i:06d}" for i in range(40_000))  # made up
+    start = time.monotonic()
+    (found,) = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), SpanClassifier()).collect()
+    assert len(found.pattern_spans) == 40_000 and time.monotonic() - start < 60
+
+
 def test_short_values_are_candidates_after_a_secrets_name():
     text = "password=hunter2, pin: 4821 and PIN = '123456789012' but width=40, 123456789012 or note: short"  # made up
     assert sorted(text[s:e] for s, e, _ in candidates(text)) == ["123456789012", "4821", "hunter2"]
