@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crosstally.llm.jobs import toxicity_model
 from crosstally.llm.line_dedup import drop_shared_lines
-from crosstally.llm.mixing import take_mix
+from crosstally.llm.mixing import take_mix, word_count
 from crosstally.llm.near_dedup import group_near_copies
 from crosstally.llm.pieces import MODEL_FILE, encode_documents
 from crosstally.llm.shared import corpus_table, through_shared_folder
@@ -36,10 +36,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the mix takes, each as often as it takes it; rows without an ID aren't taken."""
-    copies = take_mix(docs).where("copies > 0").select("doc_id", "copies").distinct()
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return repeated.select(docs.columns)
+    """The documents that the mix takes, each as often as it takes it."""
+    row = ["doc_id", "source", "size"]  # rows that agree in these are taken equally often
+    taken = take_mix(docs).where("copies > 0").select(*row, "copies").distinct()
+    sized = docs.withColumn("size", word_count(F.col("text"))).alias("d")
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"t.{c}")) for c in row]
+    repeated = sized.join(taken.alias("t"), same).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return repeated.select(*(f"d.{c}" for c in docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
