@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crosstally.config import FEEDS
 from crosstally.operators.series import MIN_LEVEL, cheapest_levels, day_shifts
@@ -27,8 +28,9 @@ def test_a_moved_series_is_found_at_its_shift(spark):
         rows += [(f"moved {k}", _day(d + k), 0.0, 3 * v) for d, v in volume.items()]
     rows += [("apart", _day(0), 1.0, 0.0), ("apart", _day(40), 0.0, 1.0), ("one feed", _day(0), 1.0, 0.0)]
     rows += [("tied", _day(10), 1.0, 0.0), ("tied", _day(8), 0.0, 1.0), ("tied", _day(12), 0.0, 1.0)]
-    table = spark.createDataFrame(rows, "id string, date date, x double, y double").groupBy("id", "date").agg({"x": "sum", "y": "sum"})
-    found = {r.id: r for r in day_shifts(table.toDF("id", "date", "x", "y") if table.columns[2] == "sum(x)" else table.toDF("id", "date", "y", "x"), "id", "x", "y").collect()}
+    lines = spark.createDataFrame(rows, "id string, date date, x double, y double")
+    days = lines.groupBy("id", "date").agg(F.sum("x").alias("x"), F.sum("y").alias("y"))
+    found = {r.id: r for r in day_shifts(days, "id", "x", "y").collect()}
     assert set(found) == {"apart", "tied", *(f"moved {k}" for k in range(-7, 8))}
     for k in range(-7, 8):
         assert found[f"moved {k}"].shift_days == k and found[f"moved {k}"].best_similarity == pytest.approx(1)
