@@ -3,18 +3,19 @@
 The index maps the 64-bit hash of a text (white space deleted) to the chain of
 different texts with that hash. It is built in three steps:
 
-1. *Owner tasks.* A shuffle by hash gives every text to one task, which compares
-   the bytes of equal hashes, so texts whose hashes collide stay apart. Copies
-   meet before the shuffle first: each input task sends a text once, however
-   often it holds it, so a text that makes up a third of the corpus is no hot key.
-2. *Directory.* Buckets are the leading bits of the hash. A bucket with more
-   entries than ``capacity`` is split by its next bit, doubling the directory
-   there, until it fits.
-3. *Files.* The index is written in bucket order to the shared folder, so each
+1. *Directory.* Buckets are the leading bits of the hash. A bucket with more
+   text than ``capacity`` is split by its next bit, doubling the directory
+   there, until it fits. What splitting can't divide, such as one text that makes
+   up a third of the corpus, is dealt in shares of that size to several owners.
+2. *Owner tasks.* Every bucket, or share of one, goes to one task, which compares
+   the bytes of equal hashes, so texts whose hashes collide stay apart.
+3. *Files.* The owners' entries are chained by hash, the same text of several
+   shares by its digest, and written in bucket order to the shared folder, so each
    file holds a range of hashes.
 
-Documents then look their hash up in the index and take the chain entry of
-their own digest. Only hashes and digests travel in that step, not texts.
+Documents then follow the directory to the bucket and share that hold their hash, and
+take the chain entry of their own digest. Only hashes and digests travel in that step,
+not texts, and a very common text is looked up in as many places as it has shares.
 """
 
 from __future__ import annotations
@@ -27,10 +28,15 @@ from pyspark.sql import functions as F
 
 from crosstally.llm.shared import through_shared_folder, without_blanks
 
-#: Entries (about 70 bytes each) that a bucket holds before it is split.
-BUCKET_CAPACITY = 100_000
+#: Characters of text that one owner task compares.
+BUCKET_CAPACITY = 32_000_000
+#: Buckets are at most ``2**MAX_DEPTH`` before overfull ones are split, and larger corpora are dealt in more shares,
+#: so the directory has 2**18 slots at most (about 6 MB) and can be sent to every task.
+MAX_DEPTH = 14
 #: How often a bucket can be split beyond the depth at which buckets fit on average.
 EXTRA_DEPTH = 4
+#: What a row costs besides its text, in characters.
+ROW_SIZE = 64
 _ID_SPAN = Decimal(2**64)
 _LAST_ID = Decimal(2**63 - 1)
 
@@ -52,53 +58,53 @@ def _leading_bits(key: Column, depth: int) -> Column:
     return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
 
 
-def directory(entries: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[DataFrame, int]:
-    """The bucket of every slot (leading ``depth`` bits of ``key``), and that depth.
+def directory(hashed: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[DataFrame, int]:
+    """The bucket of every slot (leading ``depth`` bits of ``key``) with its number of shares, and that depth.
 
-    Starts at the depth where buckets fit on average and splits overfull buckets
-    bit by bit. Only slot counts are gathered, ``2**EXTRA_DEPTH`` for each bucket.
+    Starts at the depth where buckets fit on average and splits overfull buckets bit by bit. ``hashed`` has a
+    ``key`` and ``size`` per document; only sums per slot are gathered.
     """
-    base = max(0, math.ceil(math.log2(max(1, entries.count()) / capacity)))
+    total = hashed.agg(F.sum("size")).first()[0] or 0
+    base = min(MAX_DEPTH, max(0, math.ceil(math.log2(max(1, total) / capacity))))
     depth = base + EXTRA_DEPTH
-    slots = entries.groupBy(_leading_bits(F.col("key"), depth).alias("slot")).agg(F.count(F.lit(1)).alias("n"))
+    slots = hashed.groupBy(_leading_bits(F.col("key"), depth).alias("slot")).agg(F.sum("size").alias("size"))
     bucket = F.col("slot")
     for shallower in range(depth - 1, base - 1, -1):
         prefix = F.shiftrightunsigned(F.col("slot"), depth - shallower)
-        fits = F.sum("n").over(Window.partitionBy(prefix)) <= capacity
+        fits = F.sum("size").over(Window.partitionBy(prefix)) <= capacity
         bucket = F.when(fits, F.shiftleft(prefix, depth - shallower)).otherwise(bucket)
-    return slots.select("slot", bucket.alias("bucket")), depth
+    shares = F.ceil(F.sum("size").over(Window.partitionBy("bucket")) / capacity)
+    return slots.select("slot", "size", bucket.alias("bucket")).select("slot", "bucket", shares.alias("shares")), depth
 
 
-def build_index(docs: DataFrame, capacity: int = BUCKET_CAPACITY, key_bits: int = 64) -> DataFrame:
-    """The index over the texts of ``docs``: bucket, key, chain of (digest, keep_id, group_size)."""
-    text = without_blanks(F.col("text"))
-    entries = (
-        docs.select(
-            F.shiftrightunsigned(F.xxhash64(text), 64 - key_bits).alias("key"),
-            text.alias("content"),
-            _preference(F.char_length(F.coalesce("text", F.lit(""))), F.col("doc_id")).alias("preference"),
-        )
-        .groupBy("key", "content")
-        .agg(F.max("preference").alias("preference"), F.count(F.lit(1)).alias("group_size"))
-        .select(
-            "key",
-            F.sha2("content", 256).alias("digest"),
-            _preferred_id(F.col("preference")).alias("keep_id"),
-            "group_size",
-        )
+def _placed(rows: DataFrame, slots: DataFrame, depth: int) -> DataFrame:
+    """``rows`` with the bucket and share that the directory gives their ``key``."""
+    placed = rows.withColumn("slot", _leading_bits(F.col("key"), depth)).join(F.broadcast(slots), "slot")
+    return placed.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.col("shares")))
+
+
+def build_index(texts: DataFrame, slots: DataFrame, depth: int) -> DataFrame:
+    """The index: bucket, share, key, chain of (digest, keep_id, group_size); each share of a bucket has all its keys.
+
+    ``texts`` has doc_id, key, content and preference.
+    """
+    owned = (
+        _placed(texts, slots, depth)
+        .repartition("bucket", "share")
+        .groupBy("bucket", "share", "shares", "key", "content")
+        .agg(F.max("preference").alias("preference"), F.count(F.lit(1)).alias("n_rows"))
+        .select("bucket", "shares", "key", F.sha2("content", 256).alias("digest"), "preference", "n_rows")
     )
-    entries = through_shared_folder(entries, "exact_dedup/entries")
-    slots, depth = directory(entries, capacity)
     chains = (
-        entries.groupBy("key")
+        owned.repartition("bucket", "key")
+        .groupBy("bucket", "shares", "key", "digest")
+        .agg(_preferred_id(F.max("preference")).alias("keep_id"), F.sum("n_rows").alias("group_size"))
+        .groupBy("bucket", "shares", "key")
         .agg(F.array_sort(F.collect_list(F.struct("digest", "keep_id", "group_size"))).alias("chain"))
-        .withColumn("slot", _leading_bits(F.col("key"), depth))
-        .join(slots, "slot")
-        .select("bucket", "key", "chain")
-        .repartitionByRange("bucket", "key")
-        .sortWithinPartitions("bucket", "key")
     )
-    return through_shared_folder(chains, "exact_dedup/index")
+    every_share = chains.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), "key", "chain")
+    ordered = every_share.repartitionByRange("bucket", "share", "key").sortWithinPartitions("bucket", "share", "key")
+    return through_shared_folder(ordered, "exact_dedup/index")
 
 
 def mark_exact_copies(docs: DataFrame, capacity: int = BUCKET_CAPACITY, key_bits: int = 64) -> DataFrame:
@@ -111,13 +117,18 @@ def mark_exact_copies(docs: DataFrame, capacity: int = BUCKET_CAPACITY, key_bits
     ``key_bits`` shortens the hash, for tests of colliding texts.
     """
     text = without_blanks(F.col("text"))
-    index = build_index(docs, capacity, key_bits)
-    probes = docs.select(
+    texts = docs.select(
         "doc_id",
         F.shiftrightunsigned(F.xxhash64(text), 64 - key_bits).alias("key"),
-        F.sha2(text, 256).alias("text_sha256"),
+        text.alias("content"),
+        _preference(F.char_length(F.coalesce("text", F.lit(""))), F.col("doc_id")).alias("preference"),
     )
-    found = probes.join(index.select("key", "chain"), "key").withColumn(
+    size = (F.char_length("content") + ROW_SIZE).alias("size")
+    hashed = through_shared_folder(texts.select("doc_id", "key", F.sha2("content", 256).alias("text_sha256"), size), "exact_dedup/hashes")
+    slots, depth = directory(hashed, capacity)
+    slots = through_shared_folder(slots, "exact_dedup/directory")
+    index = build_index(texts, slots, depth)
+    found = _placed(hashed, slots, depth).join(index, ["bucket", "share", "key"]).withColumn(
         "entry", F.filter("chain", lambda e: e["digest"] == F.col("text_sha256"))[0]
     )
     keep_id = F.when(F.col("entry.keep_id") != int(_LAST_ID), F.col("entry.keep_id"))

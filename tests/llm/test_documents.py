@@ -4,13 +4,14 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from crosstally.llm.exact_dedup import mark_exact_copies
+from crosstally.llm.exact_dedup import directory, mark_exact_copies
 from crosstally.llm.line_dedup import drop_shared_lines, without_shared_lines
 from crosstally.llm.mixing import take_mix
 from crosstally.llm.near_dedup import group_near_copies, join_blocks
@@ -51,11 +52,25 @@ def test_exact_copies_match_brute_force(docs, key_bits):
     for i, text in _texts().items():
         groups.setdefault(re.sub("[\x20\x09-\x0d]", "", text or ""), []).append((-len(text or ""), i))
     expected = {(i, min(g)[1], len(g), hashlib.sha256(k.encode()).hexdigest()) for k, g in groups.items() for _, i in g}
-    rows = mark_exact_copies(docs, capacity=2, key_bits=key_bits).collect()
+    rows = mark_exact_copies(docs, capacity=400, key_bits=key_bits).collect()
     assert {(r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in rows} == expected
     assert all(r.kept == (r.doc_id == r.keep_id) for r in rows)
 
 
+def test_the_directory_splits_overfull_buckets_and_shares_out_one_hot_text(spark):
+    rng = random.Random(5)
+    hot = 3 << 60
+    keys = [rng.getrandbits(63) for _ in range(400)] + [-1 - rng.getrandbits(60) for _ in range(300)] + [hot] * 500
+    slots, depth = directory(spark.createDataFrame([(k, 1) for k in keys], "key long, size long"), capacity=100)
+    found = {r.slot: r for r in slots.collect()}
+    slot_of = lambda key: (key % 2**64) >> (64 - depth)
+    sizes = Counter(found[slot_of(k)].bucket for k in keys)
+    for row in found.values():
+        assert row.shares == -(-sizes[row.bucket] // 100)
+        assert row.shares == 1 or row.bucket == row.slot == slot_of(hot)
+    assert len(sizes) < len(found)
+
+
 def test_near_copies_are_grouped_and_others_left_alone(docs):
     groups = {r.doc_id: r.group_id for r in group_near_copies(docs).collect()}
     assert groups == {i: {2: 1, 3: 1, 13: 1, 15: 14}.get(i, i) for i in _texts()}
