@@ -10,7 +10,7 @@
    the hashes of the lines it loses.
 
 A line that a third of all documents hold stays harmless: its count is summed before
-the shuffle, and the probes of each shard are spread over ``SPREAD`` copies of it.
+the shuffle, and a shard that gets many probes has as many copies as these need.
 """
 
 from __future__ import annotations
@@ -34,8 +34,10 @@ MIN_POINTS = 20
 MIN_DOCS = 3
 #: Repeated lines of one shard, about 24 bytes each.
 SHARD_LINES = 20_000
-#: Copies of each shard, among which its probes are spread.
-SPREAD = 8
+#: Probes that one copy of a shard takes, or a ``MAX_HOT_SHARDS``-th of all if that is more.
+COPY_PROBES = 100_000
+#: So no more shards than this have several copies, and their list can be sent to every task.
+MAX_HOT_SHARDS = 10_000
 BLOCK_BYTES = 8_000_000
 #: Stands for a missing ``doc_id``, the smallest of all; pandas would turn a column with NULL into floats.
 NO_ID = -(2**63)
@@ -146,12 +148,21 @@ def _shard(n_shards: int) -> Column:
     return F.pmod(F.col("place"), F.lit(n_shards))
 
 
+def shard_copies(lines: DataFrame, n_shards: int, copy_probes: int = COPY_PROBES) -> DataFrame:
+    """The shards that need several copies for their probes, with the number of copies."""
+    most = max(copy_probes, lines.count() // MAX_HOT_SHARDS)
+    probes = lines.groupBy(_shard(n_shards).alias("shard")).agg(F.count(F.lit(1)).alias("n"))
+    return through_shared_folder(probes.where(F.col("n") > most).select("shard", F.ceil(F.col("n") / most).alias("copies")), "line_dedup/copies")
+
+
 def dropped_lines(lines: DataFrame, shards: DataFrame, n_shards: int) -> DataFrame:
     """The marks of the lines that each document loses, found by probing the shards' arrays."""
     arrays = ["widths", "taken", "marks", "keepers", "counts"]
-    copies = shards.select("shard", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("copy"), F.struct(*arrays).alias("arrays"))
-    probes = lines.select(
-        _shard(n_shards).alias("shard"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int").alias("copy"), "place", "mark", "doc_id"
+    hot = F.broadcast(shard_copies(lines, n_shards))
+    last = (F.coalesce("copies", F.lit(1)) - 1).cast("int")
+    copies = shards.join(hot, "shard", "left").select("shard", F.explode(F.sequence(F.lit(0), last)).alias("copy"), F.struct(*arrays).alias("arrays"))
+    probes = lines.withColumn("shard", _shard(n_shards)).join(hot, "shard", "left").select(
+        "shard", F.pmod(F.xxhash64("doc_id"), last + 1).cast("int").alias("copy"), "place", "mark", "doc_id"
     )
     routed = (
         copies.unionByName(probes, allowMissingColumns=True)

@@ -12,7 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from crosstally.llm.exact_dedup import directory, mark_exact_copies
-from crosstally.llm.line_dedup import drop_shared_lines, without_shared_lines
+from crosstally.llm.line_dedup import drop_shared_lines, shard_copies, without_shared_lines
 from crosstally.llm.mixing import take_mix
 from crosstally.llm.near_dedup import group_near_copies, join_blocks
 from crosstally.llm.pieces import MODEL_FILE, encode_documents
@@ -160,3 +160,15 @@ def test_empty_tables_give_empty_results(no_docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     for result in (mark_exact_copies(no_docs), group_near_copies(no_docs), drop_shared_lines(no_docs), take_mix(no_docs), encode_documents(no_docs, model)):
         assert result.collect() == []
+
+
+def test_a_shard_has_as_many_copies_as_its_probes_need(spark):
+    lines = spark.createDataFrame([(p,) for p in [4] * 950 + [1] * 100 + [2, 3]], "place long")
+    assert {r.shard: r.copies for r in shard_copies(lines, 4, copy_probes=100).collect()} == {0: 10}
+
+
+def test_lines_are_found_in_every_copy_of_a_shard(spark, monkeypatch):
+    monkeypatch.setattr("crosstally.llm.line_dedup.shard_copies", lambda lines, n: shard_copies(lines, n, copy_probes=7))
+    rows = [(i, f"{SHARED}\nA line of document {i} alone.") for i in range(60)]
+    found = without_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect()
+    assert {r.doc_id: r.n_dropped for r in found} == {i: int(i < 59) for i in range(60)}
