@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from crosstally.llm.shared import through_shared_folder, without_blanks
 
 #: Characters of text that one owner task compares.
-BUCKET_CAPACITY = 32_000_000
+BUCKET_CAPACITY = 8_000_000
 #: Buckets are at most ``2**MAX_DEPTH`` before overfull ones are split, and larger corpora are dealt in more shares,
 #: so the directory has 2**18 slots at most (about 6 MB) and can be sent to every task.
 MAX_DEPTH = 14
