@@ -2,6 +2,7 @@
 
 Feed exports land as files in a landing folder, one or more per load, and a
 file stream source reads them in landing order with the declared raw schema.
+A micro-batch takes all files that have landed, so a load of many files is one.
 Each job is a stateful streaming aggregation with no watermark, because every
 line counts however late it arrives: the state holds one running total per
 key (ID and day, feed and day, ...), which is the size of the output, not of
@@ -37,16 +38,16 @@ from crosstally.sources.stored import StoredTable, replace_rows
 from crosstally.sources.tables import RawTable
 
 
-def read_raw_stream(spark: SparkSession, landing: str, spec: FeedSpec, files_per_batch: int = 1) -> RawTable:
-    """A feed's lines as exported, read as a stream from its landing folder in landing order."""
+def read_raw_stream(spark: SparkSession, landing: str, spec: FeedSpec, files_per_batch: int | None = None) -> RawTable:
+    """A feed's lines as exported, read as a stream from its landing folder in landing order.
+
+    A micro-batch reads all files that have landed, or at most ``files_per_batch``.
+    """
     schema = RAW_SCHEMAS[spec.table]
-    raw = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-        .parquet(landing)
-    )
-    return RawTable(spec.table, raw, frozenset(schema.fieldNames()))
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return RawTable(spec.table, reader.parquet(landing), frozenset(schema.fieldNames()))
 
 
 def read_feed_stream(spark: SparkSession, landing: str, spec: FeedSpec) -> DataFrame:
