@@ -6,20 +6,24 @@ equality, so a long history costs no more per day than a short one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.sources.sinks import new_run_folder, written
+
 #: Days by which one feed can lag behind the other, either way.
 MAX_SHIFT = 7
 #: Similarities this close count as equal.
 SAME = 1e-9
 
-#: Signs of random projections that make a signature's band, and bands. Two series with a cosine of 0.9
-#: agree in a sign with a chance of 0.86, and in no band once in 200 times.
-BAND_SIGNS = 8
-BANDS = 16
+#: Numbers in a block of series, and pairs in a batch of results.
+BLOCK_NUMBERS = 200_000
+BATCH_PAIRS = 100_000
 
 #: Gaps that a level lasts at least, and the least change of the gap that is worth a cut.
 MIN_LEVEL = 7
@@ -58,38 +62,50 @@ def day_shifts(days: DataFrame, by: str, x: str, y: str, max_shift: int = MAX_SH
     )
 
 
-def _signatures(series: DataFrame, by: str, weights: DataFrame) -> DataFrame:
-    """The bands of every series (``by``, date, volume): (``by``, band), a row for each."""
-    sums = [F.sum(F.col("volume") * F.col("weights")[k]).alias(f"s{k}") for k in range(BANDS * BAND_SIGNS)]
-    signs = lambda band: F.concat(F.lit(f"{band}:"), *[F.when(F.col(f"s{band * BAND_SIGNS + k}") > 0, "1").otherwise("0") for k in range(BAND_SIGNS)])
-    return series.join(weights, "date").groupBy(by).agg(*sums).select(by, F.explode(F.array(*map(signs, range(BANDS)))).alias("band"))
+def _series_blocks(series: DataFrame, by: str, days: DataFrame, n_days: int) -> tuple[DataFrame, int]:
+    """The series as matrices with a column per day, written once: (ids, volumes); and about how many there are."""
+    spark = series.sparkSession
+    n_blocks = 1 + series.select(by).distinct().count() * n_days // BLOCK_NUMBERS
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        row, ids = pd.factorize(rows["id"])
+        volumes = np.zeros((len(ids), n_days))
+        volumes[row, rows["day"]] = rows["volume"]
+        return pd.DataFrame({"ids": [list(ids)], "volumes": [volumes.tobytes()]})
+
+    numbered = series.join(days, "date").select(F.col(by).alias("id"), "day", "volume")
+    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("block")
+    packed = numbered.groupBy(block).applyInPandas(pack, "ids array<string>, volumes binary")
+    return written(packed, new_run_folder(spark, "series_blocks")), n_blocks
 
 
 def similar_series(left: DataFrame, right: DataFrame, left_id: str, right_id: str, min_similarity: float) -> DataFrame:
     """Pairs of series with a cosine of at least ``min_similarity``, and on how many days both aren't 0.
 
-    Both sides have their ID, ``date`` and ``volume``. Signatures of random projections find the pairs to
-    compare, so series that point in different directions never meet; the cosine is then exact.
+    Both sides have their ID, ``date`` and ``volume``; ``min_similarity`` is above 0. All pairs are compared, a
+    block of series with another at a time. Only similar pairs leave a task, so the number of comparisons
+    costs time, but neither memory nor disk.
     """
-    nonzero = [side.where("volume != 0").select(name, "date", "volume") for side, name in ((left, left_id), (right, right_id))]
-    uniform = lambda k, part: (F.xxhash64("date", F.lit(k), F.lit(part)) / F.lit(2.0**64) + 0.5 + 2.0**-54)
-    normal = lambda k: F.sqrt(-2 * F.log(F.least(uniform(k, 0), F.lit(1.0)))) * F.cos(2 * np.pi * uniform(k, 1))
-    days = nonzero[0].select("date").unionByName(nonzero[1].select("date")).distinct()
-    weights = days.select("date", F.array(*[normal(k) for k in range(BANDS * BAND_SIGNS)]).alias("weights"))
-    pairs = _signatures(nonzero[0], left_id, weights).join(_signatures(nonzero[1], right_id, weights), "band").select(left_id, right_id).distinct()
-    length = lambda side, name, alias: side.groupBy(name).agg(F.sum(F.col("volume") * F.col("volume")).alias(alias))
-    products = (
-        pairs.join(nonzero[0].withColumnRenamed("volume", "x"), left_id)
-        .join(nonzero[1].withColumnRenamed("volume", "y"), [right_id, "date"])
-        .groupBy(left_id, right_id)
-        .agg(F.sum(F.col("x") * F.col("y")).alias("xy"), F.count(F.lit(1)).alias("shared_days"))
-    )
-    cosine = F.col("xy") / _square_root_of_product(F.col("xx"), F.col("yy"))
-    return (
-        products.join(length(nonzero[0], left_id, "xx"), left_id).join(length(nonzero[1], right_id, "yy"), right_id)
-        .select(left_id, right_id, cosine.alias("similarity"), "shared_days")
-        .where(F.col("similarity") >= min_similarity)
-    )
+    nonzero = [side.where(f"volume != 0 AND {name} IS NOT NULL").select(name, "date", "volume") for side, name in ((left, left_id), (right, right_id))]
+    dates = nonzero[0].select("date").unionByName(nonzero[1].select("date")).where("date IS NOT NULL").distinct().collect()
+    days = left.sparkSession.createDataFrame([(r.date, n) for n, r in enumerate(dates)], "date date, day int")
+    (xs, _), (ys, n_blocks) = (_series_blocks(side, name, days, len(dates)) for side, name in zip(nonzero, (left_id, right_id)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                x, y = (np.frombuffer(batch[c][k].as_buffer()).reshape(-1, len(dates)) for c in ("x", "y"))
+                cosine = x @ y.T / np.linalg.norm(x, axis=1)[:, None] / np.linalg.norm(y, axis=1)
+                shared = (x != 0).astype(np.float32) @ (y != 0).astype(np.float32).T
+                found = np.argwhere(cosine >= min_similarity)
+                for start in range(0, len(found), BATCH_PAIRS):
+                    i, j = found[start : start + BATCH_PAIRS].T
+                    ids = batch["x_ids"][k].values.take(pa.array(i)), batch["y_ids"][k].values.take(pa.array(j))
+                    columns = [*ids, pa.array(cosine[i, j]), pa.array(shared[i, j].astype(np.int64))]
+                    yield pa.RecordBatch.from_arrays(columns, [left_id, right_id, "similarity", "shared_days"])
+
+    pairs = xs.toDF("x_ids", "x").crossJoin(ys.toDF("y_ids", "y").repartition(n_blocks))
+    return pairs.mapInArrow(compare, f"{left_id} string, {right_id} string, similarity double, shared_days long")
 
 
 def cheapest_levels(values: np.ndarray) -> tuple[int, ...]:

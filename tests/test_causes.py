@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosstally.config import FEEDS
+from crosstally.operators import series
 from crosstally.operators.series import MIN_LEVEL, cheapest_levels, day_shifts
 from crosstally.plans import causes, exports
 from crosstally.plans import queries as q
@@ -135,3 +136,19 @@ def test_figures_as_known_at_every_moment(spark, folder):
     found = {(r.date, r.known_at): (r.dsp_requested, r.n_exports, r.requested_change) for r in exports.figures_as_known(spark, folder).collect()}
     assert set(found) == set(expected)
     assert all(found[k] == pytest.approx(expected[k]) for k in expected)
+
+
+def test_every_similar_pair_is_found(spark, monkeypatch):
+    """Made-up series around the least similarity, in several blocks."""
+    monkeypatch.setattr(series, "BLOCK_NUMBERS", 1000)
+    random = np.random.default_rng(5)
+    volumes = random.gamma(2.2, size=(2, 150, 40)).round(3)
+    days = [dt.date(2026, 7, 1) + dt.timedelta(n) for n in range(40)]
+    sides = [
+        spark.createDataFrame([(f"{n}", day, float(v)) for n, row in enumerate(side) for day, v in zip(days, row)], f"{name} string, date date, volume double")
+        for side, name in zip(volumes, ("a", "b"))
+    ]
+    cosine = volumes[0] @ volumes[1].T / np.linalg.norm(volumes[0], axis=1)[:, None] / np.linalg.norm(volumes[1], axis=1)
+    least = float(np.quantile(cosine, 0.8))
+    found = {(int(r.a), int(r.b)) for r in series.similar_series(*sides, "a", "b", least).collect()}
+    assert found == {tuple(pair) for pair in np.argwhere(cosine >= least).tolist()}
