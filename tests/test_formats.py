@@ -8,6 +8,7 @@ import pytest
 from crosstally.config import FEEDS
 from crosstally.plans.inputs import load_inputs
 from crosstally.plans.reconcile import reconcile
+from crosstally.sources import sinks
 from crosstally.sources.conform import conform_feed
 from crosstally.sources.headers import Export, read_export, read_exports
 from crosstally.sources.tables import InputError, read_table
@@ -85,3 +86,10 @@ def test_exports_without_a_required_column_fail(spark):
             read_export(spark, Export("ads_report", path, columns))
     with pytest.raises(InputError):
         read_exports(spark, [Export("ads_report", path, {"ad id": "ads_id"})])
+
+
+def test_long_text_tables_have_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "TEXT_FILE_LINES", 10)
+    sinks.write_table(spark.range(0, 35, 1, 1), f"{tmp_path}/lines", fmt="csv")
+    assert len(list((tmp_path / "lines").glob("*.csv"))) == 4
+    assert sinks.read_table_back(spark, f"{tmp_path}/lines", spark.range(1).schema, "csv").count() == 35
