@@ -19,6 +19,8 @@ staged content is replayed, so no line is lost or counted twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 from crosstally.config import FEEDS, LATENESS_DAYS, FeedSpec
 from crosstally.operators import daily as dl
 from crosstally.operators import groups as gr
-from crosstally.operators.align import attached_rows
 from crosstally.operators.audits import DAY_MICROS, delay_micros, is_late, mapping_ids
 from crosstally.plans.incremental import StoredReport, daily_schema, replace_groups, with_bucket
 from crosstally.plans.reconcile import reconcile_daily, report_from_aligned
@@ -73,11 +74,17 @@ def stream_quarantine(spark: SparkSession, landing: str, feed: str, table: str,
     )
 
 
-def _run(agg: DataFrame, checkpoint: str, handle, name: str) -> StreamingQuery:
+def _run(spark: SparkSession, agg: DataFrame, checkpoint: str, handle, name: str) -> StreamingQuery:
+    """Give every micro-batch's changed rows to ``handle``, written once, so that using them twice reads no state twice."""
+
+    def handle_written(updates: DataFrame, batch_id: int) -> None:
+        path = sinks.write_table(updates, sinks.new_run_folder(spark, f"{name}_updates"))
+        handle(sinks.read_table_back(spark, path, updates.schema), batch_id)
+
     return (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(handle)
+        .foreachBatch(handle_written)
         .trigger(availableNow=True)
         .queryName(name)
         .start()
@@ -97,7 +104,7 @@ def stream_daily(
     def handle(updates: DataFrame, batch_id: int) -> None:
         table.apply(f"{feed}-batch-{batch_id}", lambda current: replace_rows(current, updates, keys, "date"))
 
-    return _run(agg, checkpoint, handle, f"{feed}_daily")
+    return _run(spark, agg, checkpoint, handle, f"{feed}_daily")
 
 
 LATE_SCHEMA = T.StructType(
@@ -126,7 +133,7 @@ def stream_late_lines(
     def handle(updates: DataFrame, batch_id: int) -> None:
         table.apply(f"{feed}-batch-{batch_id}", lambda current: replace_rows(current, updates, ["feed", "date"], "feed"))
 
-    return _run(agg, checkpoint, handle, f"{feed}_late_lines")
+    return _run(spark, agg, checkpoint, handle, f"{feed}_late_lines")
 
 
 def late_lines_view(table: DataFrame) -> DataFrame:
@@ -168,13 +175,17 @@ def stream_unmapped_ids(
     def handle(updates: DataFrame, batch_id: int) -> None:
         table.apply(f"{feed}-batch-{batch_id}", lambda current: replace_rows(current, updates, ["feed", "id"], "feed"))
 
-    return _run(agg, checkpoint, handle, f"{feed}_unmapped_ids")
+    return _run(spark, agg, checkpoint, handle, f"{feed}_unmapped_ids")
+
+
+#: The rows that attach each feed's IDs to slices.
+BRIDGES = {"dsp": gr.dsp_bridge, "ads": gr.ads_bridge, "rm": gr.rm_bridge}
 
 
 class StreamingReconciliation:
     """The reconciliation detail and summary, kept current while feed lines arrive.
 
-    Each feed's stream keeps its stored daily aggregate. After a micro-batch
+    The stream keeps each feed's stored daily aggregate. After a micro-batch
     updates some (ID, day) rows, the groups with a slice those rows attach to
     are recomputed from the three stored daily tables and their rows replaced
     in the stored detail and summary; other groups are not touched. The stored
@@ -183,7 +194,6 @@ class StreamingReconciliation:
     """
 
     def __init__(self, spark: SparkSession, root: str, mapping: DataFrame, optional_present: frozenset[str]):
-        sinks.ensure_checkpoint_dir(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.mapping = mapping
@@ -193,8 +203,9 @@ class StreamingReconciliation:
             n: StoredTable(spark, f"{self.root}/daily_{n}", daily_schema(s), "date") for n, s in FEEDS.items()
         }
         index = gr.id_index(mapping)
-        self.groups = gr.resolve_groups(mapping, index=index).checkpoint()
-        self.slices = gr.expand_slices(self.groups, mapping, index=index).checkpoint()
+        folder = sinks.new_run_folder(spark, "streaming_reconciliation")
+        self.groups = sinks.written(gr.resolve_groups(mapping, index=index), f"{folder}/groups")
+        self.slices = sinks.written(gr.expand_slices(self.groups, mapping, index=index), f"{folder}/slices")
 
     def _daily_tables(self) -> dict[str, DataFrame]:
         return {n: t.read() for n, t in self.daily.items()}
@@ -208,23 +219,24 @@ class StreamingReconciliation:
         self.report.detail.apply("initial", lambda _: with_bucket(report.detail))
         self.report.summary.apply("initial", lambda _: with_bucket(report.summary))
 
-    def stream(self, landing: str, feed: str, checkpoint: str) -> StreamingQuery:
-        spec = FEEDS[feed]
-        lines = read_feed_stream(self.spark, landing, spec)
-        agg = dl.feed_daily(lines, spec, with_lineage=True)
-        keys = [spec.key, "date"]
+    def stream(self, landings: dict[str, str], checkpoint: str) -> StreamingQuery:
+        """Read the feeds from their landing folders in one query, so that a micro-batch refreshes a group once."""
+        agg = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [self._lines(n, at) for n, at in landings.items()])
+        metrics = dict.fromkeys(m for feed in landings for m in FEEDS[feed].output_metrics)
+        agg = agg.groupBy("feed", "id", "date").agg(
+            *[F.sum(m).alias(m) for m in metrics], F.count(F.lit(1)).alias("n_lines"), F.max("loaded_at").alias("last_loaded_at")
+        )
 
         def handle(updates: DataFrame, batch_id: int) -> None:
-            load_id = f"{feed}-batch-{batch_id}"
-            self.daily[feed].apply(load_id, lambda current: replace_rows(current, updates, keys, "date"))
-            parts = {n: self.spark.createDataFrame([], daily_schema(s)) for n, s in FEEDS.items()}
-            parts[feed] = updates
-            touched = (
-                attached_rows(self.slices, parts["dsp"], parts["ads"], parts["rm"])
-                .select(*gr.GROUP_ID)
-                .distinct()
-                .checkpoint()
-            )
+            load_id = f"batch-{batch_id}"
+            folder = sinks.new_run_folder(self.spark, "reconciliation_batch")
+            attached = []
+            for feed in landings:
+                spec = FEEDS[feed]
+                changed = updates.where(F.col("feed") == feed).withColumnRenamed("id", spec.key).select(*daily_schema(spec).fieldNames())
+                self.daily[feed].apply(load_id, lambda current: replace_rows(current, changed, [spec.key, "date"], "date"))
+                attached.append(BRIDGES[feed](self.slices).join(changed, spec.key, "left_semi").select(*gr.GROUP_ID))
+            touched = sinks.written(reduce(DataFrame.unionByName, attached).distinct(), f"{folder}/touched")
             plan = reconcile_daily(
                 self.mapping,
                 self._daily_tables(),
@@ -234,12 +246,17 @@ class StreamingReconciliation:
                 groups=self.groups,
                 slices=self.slices,
             )
-            aligned = plan.aligned.checkpoint()
+            aligned = sinks.written(plan.aligned, f"{folder}/aligned")
             _, detail, summary = report_from_aligned(plan.groups, plan.slices, aligned, self.optional_present)
             self.report.detail.apply(load_id, lambda cur: replace_groups(cur, with_bucket(detail), touched))
             self.report.summary.apply(load_id, lambda cur: replace_groups(cur, with_bucket(summary), touched))
 
-        return _run(agg, checkpoint, handle, f"{feed}_reconciliation")
+        return _run(self.spark, agg, checkpoint, handle, "reconciliation")
+
+    def _lines(self, feed: str, landing: str) -> DataFrame:
+        spec = FEEDS[feed]
+        lines = read_feed_stream(self.spark, landing, spec).where(F.col("date").isNotNull() & F.col(spec.key).isNotNull())
+        return lines.select(F.lit(feed).alias("feed"), F.col(spec.key).alias("id"), "date", "loaded_at", *spec.output_metrics)
 
     def detail(self) -> DataFrame:
         return self.report.read_detail()
