@@ -74,16 +74,18 @@ class StoredTable:
         ).withColumn("recorded_at", F.current_timestamp())
         row.coalesce(1).write.mode("append").json(f"{self.root}/ledger")
 
-    def _unfinished(self) -> list[tuple[str, str]]:
-        """Loads that were staged but not applied, and their staged paths, in the order of staging."""
-        steps = self.ledger()
-        applied = steps.where(F.col("state") == "applied").select("load_id")
-        staged = steps.where(F.col("state") == "staged").join(applied, "load_id", "left_anti")
-        return [(r.load_id, r.staged_path) for r in staged.orderBy("recorded_at").collect()]
+    def _progress(self) -> tuple[set[str], list[tuple[str, str]]]:
+        """The applied loads, and those only staged with their staged paths, in the order of staging."""
+        steps = self.ledger().collect()  # two short records per load
+        applied = {r.load_id for r in steps if r.state == "applied"}
+        staged = [r for r in steps if r.state == "staged" and r.load_id not in applied]
+        return applied, [(r.load_id, r.staged_path) for r in sorted(staged, key=lambda r: r.recorded_at)]
 
     def _replace_partitions(self, load_id: str, staged: str) -> None:
+        # Otherwise every task would add a file to nearly every partition.
         (
             sinks.read_table_back(self.spark, staged, self.schema)
+            .hint("rebalance", self.partition_column)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition_column)
@@ -104,12 +106,12 @@ class StoredTable:
         partition the load touches, computed from the current rows.
         """
         # A load that stopped halfway comes first: its content was computed from the rows as they are now.
-        unfinished = self._unfinished()
+        applied, unfinished = self._progress()
         for other, staged in unfinished:
             self._replace_partitions(other, staged)
         if any(other == load_id for other, _ in unfinished):
             return True
-        if self.is_applied(load_id):
+        if load_id in applied:
             return False
         name = re.sub(r"[^\w.-]", "_", load_id)  # not every file system takes colons
         staged = f"{self.root}/staged/load={name}/attempt={uuid.uuid4().hex[:12]}"

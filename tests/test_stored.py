@@ -59,3 +59,15 @@ def test_a_stopped_load_is_finished_before_the_next_one(spark):
     assert table.apply("load 3 at 00:00:00", lambda cur: replace_rows(cur, update, ["k", "day"], "day"))
     assert not table.apply("load 2", lambda cur: update)
     assert current(table) == [("a", 1.0, "2026-07-01"), ("b", 2.0, "2026-07-01"), ("c", 3.0, "2026-07-01")]
+
+
+def test_a_partition_gets_few_files_from_many_tasks(spark):
+    table = StoredTable(spark, tempfile.mkdtemp(prefix="stored-"), SCHEMA, "day")
+    many = rows(spark, [(f"{n}", 1.0, f"2026-07-0{1 + n % 3}") for n in range(60)]).repartition(6)
+    packed = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # a task for every staged file
+    try:
+        table.apply("load-1", lambda cur: many)
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", packed)
+    assert table.read().select(F.input_file_name()).distinct().count() == 3
