@@ -65,8 +65,12 @@ def upsert_daily(
     spark: SparkSession, root: str, lines: DataFrame, spec: FeedSpec, load_id: str
 ) -> bool:
     """Merge the daily sums of ``lines`` (one load) into the stored daily table at ``root``."""
+    return merge_daily(spark, root, dl.feed_daily(lines, spec, with_lineage=True), spec, load_id)
+
+
+def merge_daily(spark: SparkSession, root: str, increment: DataFrame, spec: FeedSpec, load_id: str) -> bool:
+    """Merge one load's daily sums into the stored daily table at ``root``."""
     table = StoredTable(spark, root, daily_schema(spec), "date")
-    increment = dl.feed_daily(lines, spec, with_lineage=True)
     return table.apply(load_id, lambda current: add_increment(current, increment, spec))
 
 
@@ -111,19 +115,29 @@ class StoredReport:
     def _pending(self, load_id: str) -> bool:
         return not (self.detail.is_applied(load_id) and self.summary.is_applied(load_id))
 
-    def _add_lines(self, load: Inputs, load_id: str) -> dict[str, DataFrame]:
-        """Merge the load's lines into the daily sums; the sums over all loads so far."""
-        daily = {}
+    def _add_lines(self, load: Inputs, load_id: str, folder: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+        """Merge the load's lines into the daily sums; the load's own sums, and those over all loads so far."""
+        new, daily = {}, {}
         for feed, spec in FEEDS.items():
-            upsert_daily(self.spark, f"{self.root}/daily_{feed}", load.feed(self.spark, feed), spec, load_id)
+            sums = dl.feed_daily(load.feed(self.spark, feed), spec, with_lineage=True)
+            new[feed] = sinks.written(sums.select(*daily_schema(spec).fieldNames()), f"{folder}/new_{feed}")
+            merge_daily(self.spark, f"{self.root}/daily_{feed}", new[feed], spec, load_id)
             daily[feed] = stored_daily(self.spark, f"{self.root}/daily_{feed}", spec)
-        return daily
+        return new, daily
+
+    def _groups(self, load: Inputs, folder: str) -> tuple[DataFrame, DataFrame]:
+        """The crosswalk's groups and slices, written once."""
+        index = gr.id_index(load.mapping)
+        groups = sinks.written(gr.resolve_groups(load.mapping, rm_enabled=load.rm is not None, index=index), f"{folder}/groups")
+        return groups, sinks.written(gr.expand_slices(groups, load.mapping, index=index), f"{folder}/slices")
 
     def store(self, load: Inputs, load_id: str) -> None:
         """Store a first full run."""
         if not self._pending(load_id):
             return
-        detail, summary = self._outputs(load, self._add_lines(load, load_id))
+        folder = sinks.new_run_folder(self.spark, "stored_report")
+        _, daily = self._add_lines(load, load_id, folder)
+        detail, summary = self._outputs(load, daily, *self._groups(load, folder), folder)
         self.detail.apply(load_id, lambda _: with_bucket(detail))
         self.summary.apply(load_id, lambda _: with_bucket(summary))
 
@@ -131,22 +145,26 @@ class StoredReport:
         """Add a load's lines, and replace the rows of the groups that they touch."""
         if not self._pending(load_id):
             return
-        sinks.ensure_checkpoint_dir(self.spark)
-        daily = self._add_lines(load, load_id)
-        slices = gr.expand_slices(gr.resolve_groups(load.mapping, rm_enabled=load.rm is not None), load.mapping)
-        new = {n: dl.feed_daily(load.feed(self.spark, n), spec, with_lineage=True) for n, spec in FEEDS.items()}
-        touched = touched_groups(slices, new).checkpoint()
-        detail, summary = self._outputs(load, daily, touched)
+        folder = sinks.new_run_folder(self.spark, "stored_report")
+        new, daily = self._add_lines(load, load_id, folder)
+        groups, slices = self._groups(load, folder)
+        touched = sinks.written(touched_groups(slices, new), f"{folder}/touched")
+        detail, summary = self._outputs(load, daily, groups, slices, folder, touched)
         self.detail.apply(load_id, lambda cur: replace_groups(cur, with_bucket(detail), touched))
         self.summary.apply(load_id, lambda cur: replace_groups(cur, with_bucket(summary), touched))
 
     def _outputs(
-        self, load: Inputs, daily: dict[str, DataFrame], only_groups: DataFrame | None = None
+        self,
+        load: Inputs,
+        daily: dict[str, DataFrame],
+        groups: DataFrame,
+        slices: DataFrame,
+        folder: str,
+        only_groups: DataFrame | None = None,
     ) -> tuple[DataFrame, DataFrame]:
-        """Detail and summary from daily sums; their aligned rows are checkpointed once for both."""
-        sinks.ensure_checkpoint_dir(self.spark)
-        plan = reconcile_daily(load.mapping, daily, load.rm is not None, load.optional_present, only_groups)
-        aligned = plan.aligned.checkpoint()
+        """Detail and summary from daily sums; their aligned rows are written once for both."""
+        plan = reconcile_daily(load.mapping, daily, load.rm is not None, load.optional_present, only_groups, groups, slices)
+        aligned = sinks.written(plan.aligned, f"{folder}/aligned")
         _, detail, summary = report_from_aligned(plan.groups, plan.slices, aligned, load.optional_present)
         return detail, summary
 
