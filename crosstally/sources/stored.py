@@ -23,6 +23,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,6 +122,12 @@ class StoredTable:
         return True
 
 
+def side_by_side(*steps: Callable[[], object]) -> list:
+    """Run steps that update different tables at the same time, as each is a row of short jobs; their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]
+
+
 def touched_partitions(current: DataFrame, updates: DataFrame, partition_column: str) -> DataFrame:
     """Current rows of the partitions that ``updates`` touch (a semi-join, so
     the scan is pruned to those partitions at run time)."""

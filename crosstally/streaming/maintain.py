@@ -3,7 +3,8 @@
 Feed exports land as files in a landing folder, one or more per load, and a
 file stream source reads them in landing order with the declared raw schema.
 A micro-batch takes all files that have landed, so a load of many files is one.
-Each job is a stateful streaming aggregation with no watermark, because every
+Each job but the reconciliation, which adds to its stored daily sums, is a
+stateful streaming aggregation with no watermark, because every
 line counts however late it arrives: the state holds one running total per
 key (ID and day, feed and day, ...), which is the size of the output, not of
 the input. In ``update`` mode each micro-batch emits the keys it changed with
@@ -19,7 +20,7 @@ staged content is replayed, so no line is lost or counted twice.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +31,12 @@ from crosstally.config import FEEDS, LATENESS_DAYS, FeedSpec
 from crosstally.operators import daily as dl
 from crosstally.operators import groups as gr
 from crosstally.operators.audits import DAY_MICROS, delay_micros, is_late, mapping_ids
-from crosstally.plans.incremental import StoredReport, daily_schema, replace_groups, with_bucket
+from crosstally.plans.incremental import StoredReport, daily_schema, merge_daily, replace_groups, with_bucket
 from crosstally.plans.reconcile import reconcile_daily, report_from_aligned
 from crosstally.sources import sinks
 from crosstally.sources.conform import conform_feed, quarantine_lines
 from crosstally.sources.schemas import RAW_SCHEMAS
-from crosstally.sources.stored import StoredTable, replace_rows
+from crosstally.sources.stored import StoredTable, replace_rows, side_by_side
 from crosstally.sources.tables import RawTable
 
 
@@ -185,8 +186,8 @@ BRIDGES = {"dsp": gr.dsp_bridge, "ads": gr.ads_bridge, "rm": gr.rm_bridge}
 class StreamingReconciliation:
     """The reconciliation detail and summary, kept current while feed lines arrive.
 
-    The stream keeps each feed's stored daily aggregate. After a micro-batch
-    updates some (ID, day) rows, the groups with a slice those rows attach to
+    The stream adds each micro-batch's lines to the feeds' stored daily aggregates,
+    which are its only state. After a micro-batch updates some (ID, day) rows, the groups with a slice those rows attach to
     are recomputed from the three stored daily tables and their rows replaced
     in the stored detail and summary; other groups are not touched. The stored
     summary starts with every group empty, so groups that never receive a line
@@ -216,27 +217,33 @@ class StreamingReconciliation:
         report = reconcile_daily(
             self.mapping, empty, True, self.optional_present, groups=self.groups, slices=self.slices
         )
-        self.report.detail.apply("initial", lambda _: with_bucket(report.detail))
-        self.report.summary.apply("initial", lambda _: with_bucket(report.summary))
+        side_by_side(
+            lambda: self.report.detail.apply("initial", lambda _: with_bucket(report.detail)),
+            lambda: self.report.summary.apply("initial", lambda _: with_bucket(report.summary)),
+        )
 
     def stream(self, landings: dict[str, str], checkpoint: str) -> StreamingQuery:
         """Read the feeds from their landing folders in one query, so that a micro-batch refreshes a group once."""
-        agg = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [self._lines(n, at) for n, at in landings.items()])
+        lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [self._lines(n, at) for n, at in landings.items()])
         metrics = dict.fromkeys(m for feed in landings for m in FEEDS[feed].output_metrics)
-        agg = agg.groupBy("feed", "id", "date").agg(
-            *[F.sum(m).alias(m) for m in metrics], F.count(F.lit(1)).alias("n_lines"), F.max("loaded_at").alias("last_loaded_at")
-        )
 
-        def handle(updates: DataFrame, batch_id: int) -> None:
+        def handle(batch: DataFrame, batch_id: int) -> None:
             load_id = f"batch-{batch_id}"
             folder = sinks.new_run_folder(self.spark, "reconciliation_batch")
-            attached = []
-            for feed in landings:
-                spec = FEEDS[feed]
-                changed = updates.where(F.col("feed") == feed).withColumnRenamed("id", spec.key).select(*daily_schema(spec).fieldNames())
-                self.daily[feed].apply(load_id, lambda current: replace_rows(current, changed, [spec.key, "date"], "date"))
-                attached.append(BRIDGES[feed](self.slices).join(changed, spec.key, "left_semi").select(*gr.GROUP_ID))
-            touched = sinks.written(reduce(DataFrame.unionByName, attached).distinct(), f"{folder}/touched")
+            sums = batch.groupBy("feed", "id", "date").agg(
+                *[F.sum(m).alias(m) for m in metrics], F.count(F.lit(1)).alias("n_lines"), F.max("loaded_at").alias("last_loaded_at")
+            )
+            sums = sinks.read_table_back(self.spark, sinks.write_table(sums, f"{folder}/sums"), sums.schema)
+            new = {
+                feed: sums.where(F.col("feed") == feed).withColumnRenamed("id", spec.key).select(*daily_schema(spec).fieldNames())
+                for feed, spec in FEEDS.items()
+                if feed in landings
+            }
+            attached = [BRIDGES[feed](self.slices).join(new[feed], FEEDS[feed].key, "left_semi").select(*gr.GROUP_ID) for feed in new]
+            touched, *_ = side_by_side(
+                lambda: sinks.written(reduce(DataFrame.unionByName, attached).distinct(), f"{folder}/touched"),
+                *[partial(merge_daily, self.spark, self.daily[feed].root, new[feed], FEEDS[feed], load_id) for feed in new],
+            )
             plan = reconcile_daily(
                 self.mapping,
                 self._daily_tables(),
@@ -248,10 +255,18 @@ class StreamingReconciliation:
             )
             aligned = sinks.written(plan.aligned, f"{folder}/aligned")
             _, detail, summary = report_from_aligned(plan.groups, plan.slices, aligned, self.optional_present)
-            self.report.detail.apply(load_id, lambda cur: replace_groups(cur, with_bucket(detail), touched))
-            self.report.summary.apply(load_id, lambda cur: replace_groups(cur, with_bucket(summary), touched))
+            side_by_side(
+                lambda: self.report.detail.apply(load_id, lambda cur: replace_groups(cur, with_bucket(detail), touched)),
+                lambda: self.report.summary.apply(load_id, lambda cur: replace_groups(cur, with_bucket(summary), touched)),
+            )
 
-        return _run(self.spark, agg, checkpoint, handle, "reconciliation")
+        return (
+            lines.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(handle)
+            .trigger(availableNow=True)
+            .queryName("reconciliation")
+            .start()
+        )
 
     def _lines(self, feed: str, landing: str) -> DataFrame:
         spec = FEEDS[feed]
