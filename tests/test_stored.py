@@ -71,3 +71,15 @@ def test_a_partition_gets_few_files_from_many_tasks(spark):
     finally:
         spark.conf.set("spark.sql.files.openCostInBytes", packed)
     assert table.read().select(F.input_file_name()).distinct().count() == 3
+
+
+def test_few_tasks_list_the_folders_of_a_table(spark, tmp_path):
+    path = sinks.write_table(spark.range(150).selectExpr("id", "id AS folder"), f"{tmp_path}/table", ("folder",))
+    spark.sparkContext.setJobGroup("listing", "")
+    with sinks.folders_listed_together(spark):
+        table = sinks.read_table_back(spark, path, spark.range(0).selectExpr("id", "id AS folder").schema)
+    status = spark.sparkContext.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup("listing") for stage in status.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [status.getStageInfo(stage).numTasks for stage in stages] == [min(150, spark.sparkContext.defaultParallelism)]
+    assert table.where("id = folder").count() == 150
